@@ -80,7 +80,7 @@ def scan_export_files(files: DataFrame) -> DataFrame:
     """
     ext = extension("file_name")
     nonblank = _nonblank(_lines(F.col("content")))
-    header = F.element_at(nonblank, 1)
+    header = F.try_element_at(nonblank, F.lit(1))
     status = (
         F.when(~ext.isin(*SUPPORTED_EXTENSIONS) | ext.isNull(), "unsupported")
         .when(F.col("content").isNull(), "unreadable")
@@ -133,7 +133,7 @@ def trim_headers(files: DataFrame) -> DataFrame:
     Persian letters, zero-width non-joiners) kept.
     """
     text = readable_text_files(files)
-    header = F.element_at(_nonblank(F.split(_without_bom(F.col("content")), "\n")), 1)
+    header = F.try_element_at(_nonblank(F.split(_without_bom(F.col("content")), "\n")), F.lit(1))
     with_header = text.select("file_id", header.alias("_header")).where(F.col("_header").isNotNull())
     cells = _split_outside_quotes(F.col("_header"), pick_delimiter(F.col("_header")))
     exploded = with_header.select("file_id", F.posexplode(cells).alias("_pos", "_cell"))
