@@ -10,11 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import alerts, approx, campaigns, customers, funnel, metrics, products, quality, trends
+from bazaar.operators import (
+    alerts,
+    approx,
+    campaigns,
+    conform,
+    customers,
+    funnel,
+    merge,
+    metrics,
+    products,
+    quality,
+    trends,
+)
 from bazaar.operators.filters import DEFAULT_SLICE, SOURCE_SLICE, Bundle, bundle_summary, filter_bundle
 from bazaar.operators.filters import filtered_kpi_summary as _filtered_kpi_summary
 from bazaar.session import work_folder
-from bazaar.sources import tables
+from bazaar.sources import exports, tables
 
 
 def _orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,3 +250,54 @@ def approx_monetary_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_top_products(_orders(spark, folder))
+
+
+# --- uploaded exports -------------------------------------------------------------
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.read_table(spark, folder, "export_files")
+
+
+def scan_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.scan_export_files(_files(spark, folder))
+
+
+def trim_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.trim_headers(_files(spark, folder))
+
+
+def read_export_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.read_export_rows(_files(spark, folder))
+
+
+def conform_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return conform.conform_orders(_files(spark, folder))
+
+
+def mapping_report(spark: SparkSession, folder: str) -> DataFrame:
+    return conform.mapping_report(_files(spark, folder))
+
+
+def conform_for_merge(spark: SparkSession, folder: str) -> DataFrame:
+    return conform.conform_for_merge(_files(spark, folder))
+
+
+def ingest_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    return conform.ingest_export_files(_files(spark, folder))
+
+
+def merge_exports(spark: SparkSession, folder: str) -> DataFrame:
+    return merge.merge_exports(_files(spark, folder))
+
+
+def merge_common_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return merge.merge_common_columns(_files(spark, folder))
+
+
+def column_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return merge.column_coverage(_files(spark, folder))
+
+
+def append_uploaded_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return merge.append_uploaded_orders(_files(spark, folder))
