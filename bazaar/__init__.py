@@ -18,4 +18,13 @@ Layout:
 - ``bazaar.streaming``: incremental versions of the jobs for tables that grow.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package that run inside Python workers (pandas UDFs) are
+# shipped by value, so executors need only PySpark, not an installed copy of
+# the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.expressions import CANCELLED, COMPLETED, PENDING, REFUNDED
 from bazaar.schema import LINE_KEY, ORDER_LINES
-from bazaar.session import reliable_checkpoint
+from bazaar.session import for_partitioned_write, path_exists, reliable_checkpoint
 
 # Statuses a valid line may carry, compared as exact text.
 VALID_STATUSES = (COMPLETED, CANCELLED, REFUNDED, PENDING)
@@ -117,13 +117,6 @@ WHERE rn = 1
 """
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def upsert_current_lines(updates: DataFrame, table_path: str, partition_col: str = "order_date") -> None:
     """Merge a load of order lines into the current-lines table at ``table_path``.
 
@@ -137,8 +130,8 @@ def upsert_current_lines(updates: DataFrame, table_path: str, partition_col: str
     spark = updates.sparkSession
     incoming = latest_versions(updates.select(*ORDER_LINES.fieldNames()))
     writer_opts = {"partitionOverwriteMode": "dynamic"}
-    if not _table_exists(spark, table_path):
-        staged = reliable_checkpoint(incoming)
+    if not path_exists(spark, table_path):
+        staged = reliable_checkpoint(for_partitioned_write(incoming, partition_col, *LINE_KEY))
         staged.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(table_path)
         return
     existing = spark.read.schema(ORDER_LINES).parquet(table_path)
@@ -149,7 +142,7 @@ def upsert_current_lines(updates: DataFrame, table_path: str, partition_col: str
         touched, existing[partition_col].eqNullSafe(touched[partition_col]), "left_semi"
     )
     merged = latest_versions(affected.unionByName(incoming))
-    staged = reliable_checkpoint(merged)
+    staged = reliable_checkpoint(for_partitioned_write(merged, partition_col, *LINE_KEY))
     staged.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(table_path)
 
 

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every session of this package wants: adaptive execution to coalesce
 # small shuffles and split skewed join partitions, and no web UI.
@@ -85,3 +86,23 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 def table_path(folder: str, name: str) -> str:
     """Path of a Parquet table stored as ``<folder>/<name>.parquet``."""
     return os.path.join(folder, f"{name}.parquet")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def for_partitioned_write(df: DataFrame, partition_col: str, *keys: str) -> DataFrame:
+    """Arrange rows for a write partitioned by ``partition_col``.
+
+    Range partitioning on the partition column and then the keys gives each
+    task a contiguous run of partition values, so every task writes few files,
+    and a partition value holding a large share of the rows is split across
+    several tasks by its keys instead of landing in one.
+    """
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartitionByRange(slices, F.col(partition_col), *[F.col(k) for k in keys])

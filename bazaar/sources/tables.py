@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from bazaar.operators.filters import Bundle
 from bazaar.schema import TABLES
-from bazaar.session import table_path
+from bazaar.session import path_exists, table_path
 
 
 class SchemaMismatch(ValueError):
@@ -46,11 +46,7 @@ def order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _optional(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    path = table_path(folder, name)
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
+    if not path_exists(spark, table_path(folder, name)):
         return None
     return read_table(spark, folder, name)
 
