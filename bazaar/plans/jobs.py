@@ -19,6 +19,7 @@ from bazaar.operators import (
     funnel,
     merge,
     metrics,
+    models,
     products,
     quality,
     trends,
@@ -301,3 +302,14 @@ def column_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_uploaded_orders(spark: SparkSession, folder: str) -> DataFrame:
     return merge.append_uploaded_orders(_files(spark, folder))
+
+
+# --- learned models ---------------------------------------------------------------
+
+
+def rfm_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return models.rfm_kmeans_segments(_orders(spark, folder))
+
+
+def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.cancellation_risk_scores(_orders(spark, folder))
