@@ -6,7 +6,7 @@ code generation and never leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The one status text that counts as a completed sale. Case and spaces matter.
@@ -132,3 +132,33 @@ def persian_month(day: str | Column = "order_date") -> Column:
         col(day).isNotNull(),
         F.format_string("%04d-%02d", parts["year"], parts["month"]),
     )
+
+
+def with_persian_month(df: DataFrame, day: str, out: str) -> DataFrame:
+    """Add ``out``, the 'YYYY-MM' Persian month of ``day``, in staged projections.
+
+    Each stage references the previous one's columns, so the optimizer keeps
+    the stages apart instead of inlining (and repeating) the calendar
+    arithmetic, which keeps the generated code small.
+    """
+    epoch = F.unix_date(F.col(day))
+    staged = df.withColumn("_pe", epoch).withColumn(
+        "_pg", F.floor((F.col("_pe") + 492268) / F.lit(365.24219)).cast("int") + 1
+    )
+    staged = staged.withColumn("_ps", persian_year_start(F.col("_pg"))).withColumn(
+        "_pn", persian_year_start(F.col("_pg") + 1)
+    )
+    staged = staged.withColumn(
+        "_py",
+        F.when(F.col("_pe") < F.col("_ps"), F.col("_pg") - 1)
+        .when(F.col("_pe") >= F.col("_pn"), F.col("_pg") + 1)
+        .otherwise(F.col("_pg")),
+    )
+    staged = staged.withColumn("_pd", F.col("_pe") - persian_year_start(F.col("_py")))
+    month = F.when(F.col("_pd") < 186, F.floor(F.col("_pd") / 31) + 1).otherwise(
+        F.floor((F.col("_pd") - 186) / 30) + 7
+    )
+    staged = staged.withColumn(
+        out, F.when(F.col("_pe").isNotNull(), F.format_string("%04d-%02d", F.col("_py"), month.cast("int")))
+    )
+    return staged.drop("_pe", "_pg", "_ps", "_pn", "_py", "_pd")

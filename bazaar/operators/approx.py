@@ -27,8 +27,11 @@ def approx_daily_customers(order_lines: DataFrame, rsd: float = 0.02) -> DataFra
     )
 
 
-def approx_kpi_summary(order_lines: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Exact completed revenue with estimated distinct orders and customers."""
+def approx_kpi_summary(order_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Exact completed revenue with estimated distinct orders and customers.
+
+    With ``rsd`` 0.01 a 3% error is three standard deviations of the sketch.
+    """
     done = order_lines.where(is_completed())
     return done.agg(
         F.sum("total_price").alias("total_revenue"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.functions.expressions import is_completed, line_profit, persian_month, week_start
+from bazaar.functions.expressions import is_completed, line_profit, week_start, with_persian_month
 
 
 def _period_totals(order_lines: DataFrame, keys: list[Column]) -> DataFrame:
@@ -71,7 +71,8 @@ GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST
 
 def jalali_monthly_trend(order_lines: DataFrame) -> DataFrame:
     """Completed orders, revenue and profit per Persian calendar month ('YYYY-MM')."""
-    out = _period_totals(order_lines, [persian_month("order_date").alias("month")])
+    dated = with_persian_month(order_lines.where(is_completed()), "order_date", "month")
+    out = _period_totals(dated, [F.col("month")])
     return out.orderBy(F.col("month").asc_nulls_last())
 
 

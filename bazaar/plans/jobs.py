@@ -27,7 +27,7 @@ from bazaar.operators import (
 from bazaar.operators.filters import DEFAULT_SLICE, SOURCE_SLICE, Bundle, bundle_summary, filter_bundle
 from bazaar.operators.filters import filtered_kpi_summary as _filtered_kpi_summary
 from bazaar.session import work_folder
-from bazaar.sources import exports, tables
+from bazaar.sources import exports, tables, workbooks
 
 
 def _orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,6 +272,11 @@ def read_export_rows(spark: SparkSession, folder: str) -> DataFrame:
     return exports.read_export_rows(_files(spark, folder))
 
 
+def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """First-sheet rows of every uploaded workbook whose bytes the export table holds."""
+    return workbooks.exported_workbooks(_files(spark, folder))
+
+
 def conform_orders(spark: SparkSession, folder: str) -> DataFrame:
     return conform.conform_orders(_files(spark, folder))
 
