@@ -21,8 +21,12 @@ def col(name_or_col: str | Column) -> Column:
 
 
 def is_completed(status: str | Column = "order_status") -> Column:
-    """True for lines whose status is exactly 'completed' (NULL otherwise false)."""
-    return F.coalesce(col(status) == F.lit(COMPLETED), F.lit(False))
+    """True for lines whose status is exactly 'completed'; NULL for a NULL status.
+
+    A plain equality, so that ``where(is_completed())`` reaches the Parquet
+    scan as a pushed filter; ``where`` and ``when`` treat NULL as false.
+    """
+    return col(status) == F.lit(COMPLETED)
 
 
 def line_profit(

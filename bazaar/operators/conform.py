@@ -40,7 +40,7 @@ from bazaar.operators.vocabulary import (
     MISSING_TOKENS,
     PERSIAN_STATUS_WORDS,
 )
-from bazaar.sources.exports import parse_exports
+from bazaar.sources.exports import parse_export_headers, parse_exports
 
 Vocabulary = list[tuple[str, list[str]]]
 
@@ -178,10 +178,21 @@ def map_exports(files: DataFrame, vocabulary: Vocabulary = INGEST_VOCABULARY, mo
     )
 
 
+def map_headers(files: DataFrame, vocabulary: Vocabulary = INGEST_VOCABULARY, mode: str = "strict") -> DataFrame:
+    """Readable exports' header cells with the matched position of every field,
+    reading only the first record of each file."""
+    parsed = parse_export_headers(files)
+    matched = parsed.withColumn("_m", _matcher(vocabulary, mode)(F.col("header")))
+    return matched.select(
+        "file_id", "file_name", "uploaded_at", "header",
+        F.col("_m.positions").alias("positions"), F.col("_m.kinds").alias("kinds"),
+    )
+
+
 def mapping_report(files: DataFrame, vocabulary: Vocabulary = INGEST_VOCABULARY, mode: str = "strict") -> DataFrame:
     """Per export and canonical field: the source header matched, its 1-based
     position and the kind of match, or NULLs when none was found."""
-    mapped = map_exports(files, vocabulary, mode)
+    mapped = map_headers(files, vocabulary, mode)
     names = F.array(*[F.lit(n) for n in field_names(vocabulary)])
     rows = mapped.select(
         "file_id",

@@ -71,7 +71,7 @@ def kpi_cards(order_lines: DataFrame) -> DataFrame:
     """
     lines = order_lines.select(
         "order_id",
-        is_completed().alias("_done"),
+        F.coalesce(is_completed(), F.lit(False)).alias("_done"),
         (F.col("order_status") == F.lit(CANCELLED)).alias("_cancelled"),
         F.when(is_completed(), F.col("total_price")).alias("_rev"),
         F.when(is_completed(), line_profit()).alias("_profit"),

@@ -131,7 +131,7 @@ def upsert_current_lines(updates: DataFrame, table_path: str, partition_col: str
     incoming = latest_versions(updates.select(*ORDER_LINES.fieldNames()))
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     if not path_exists(spark, table_path):
-        staged = reliable_checkpoint(for_partitioned_write(incoming, partition_col, *LINE_KEY))
+        staged = for_partitioned_write(incoming, partition_col, *LINE_KEY)
         staged.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(table_path)
         return
     existing = spark.read.schema(ORDER_LINES).parquet(table_path)

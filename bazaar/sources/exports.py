@@ -16,6 +16,7 @@ the work of one task by the size of the largest upload.
 from __future__ import annotations
 
 import csv
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -43,13 +44,20 @@ def _without_bom(content: Column) -> Column:
     return F.regexp_replace(content, "^" + BOM, "")
 
 
-def _lines(content: Column) -> Column:
-    """Lines of the text, split at LF with a trailing CR removed."""
-    return F.transform(F.split(_without_bom(content), "\n"), lambda line: F.regexp_replace(line, "\r$", ""))
+# Unix-lines mode: only LF ends a line, so a CR before it stays part of the
+# line and counts as white space.
+_NONBLANK_LINE_START = r"(?md)^[^\S\n]*\S"
+_FIRST_NONBLANK_LINE = r"(?md)^([^\S\n]*\S.*)$"
 
 
-def _nonblank(lines: Column) -> Column:
-    return F.filter(lines, lambda line: ~line.rlike(_BLANK))
+def _nonblank_lines(content: Column) -> Column:
+    """Number of lines holding something other than white space."""
+    return F.regexp_count(_without_bom(content), F.lit(_NONBLANK_LINE_START))
+
+
+def _first_nonblank_line(content: Column) -> Column:
+    """The first line that is not blank, as written (a trailing CR kept)."""
+    return F.regexp_extract(_without_bom(content), _FIRST_NONBLANK_LINE, 1)
 
 
 def _count(text: Column, ch: str) -> Column:
@@ -76,22 +84,23 @@ def scan_export_files(files: DataFrame) -> DataFrame:
 
     For readable text the header is the first non-blank line; the delimiter is
     chosen from it, header_fields counts its fields outside quotes, and
-    data_lines counts the non-blank lines after it.
+    data_lines counts the non-blank lines after it. Lines are counted with one
+    regular-expression pass over the text rather than by splitting it.
     """
     ext = extension("file_name")
-    nonblank = _nonblank(_lines(F.col("content")))
-    header = F.try_element_at(nonblank, F.lit(1))
+    content = F.col("content")
+    nonblank = _nonblank_lines(content)
     status = (
         F.when(~ext.isin(*SUPPORTED_EXTENSIONS) | ext.isNull(), "unsupported")
-        .when(F.col("content").isNull(), "unreadable")
-        .when(F.size(nonblank) == 0, "empty")
-        .when(F.size(nonblank) == 1, "header_only")
+        .when(content.isNull(), "unreadable")
+        .when(nonblank == 0, "empty")
+        .when(nonblank == 1, "header_only")
         .otherwise("ok")
     )
     scanned = files.select(
         "file_id", "file_name", ext.alias("extension"), status.alias("status"),
-        F.when(F.col("content").isNotNull(), header).alias("_header"),
-        F.when(F.col("content").isNotNull(), F.size(nonblank)).alias("_nonblank"),
+        F.regexp_replace(_first_nonblank_line(content), "\r$", "").alias("_header"),
+        nonblank.alias("_nonblank"),
     )
     readable = F.col("status").isin("ok", "header_only")
     delimiter = F.when(readable, pick_delimiter(F.col("_header")))
@@ -133,8 +142,8 @@ def trim_headers(files: DataFrame) -> DataFrame:
     Persian letters, zero-width non-joiners) kept.
     """
     text = readable_text_files(files)
-    header = F.try_element_at(_nonblank(F.split(_without_bom(F.col("content")), "\n")), F.lit(1))
-    with_header = text.select("file_id", header.alias("_header")).where(F.col("_header").isNotNull())
+    header = _first_nonblank_line(F.col("content"))
+    with_header = text.select("file_id", header.alias("_header")).where(F.col("_header") != "")
     cells = _split_outside_quotes(F.col("_header"), pick_delimiter(F.col("_header")))
     exploded = with_header.select("file_id", F.posexplode(cells).alias("_pos", "_cell"))
     raw = _unquote(F.col("_cell"))
@@ -157,15 +166,14 @@ _PARSED = StructType(
 )
 
 
-def split_records(text: str) -> list[str]:
+def iter_records(text: str) -> Iterator[str]:
     """Records of a delimited text: lines joined while a quote is open.
 
     Records end at LF or CRLF outside double quotes; a CR before the LF is
-    dropped. Blank records are removed.
+    dropped. Blank records are skipped.
     """
     if text.startswith(BOM):
         text = text[1:]
-    records: list[str] = []
     parts: list[str] = []
     open_quote = False
     for line in text.split("\n"):
@@ -178,12 +186,16 @@ def split_records(text: str) -> list[str]:
             if record.endswith("\r"):
                 record = record[:-1]
             if record.strip():
-                records.append(record)
+                yield record
     if parts:
         record = "\n".join(parts)
         if record.strip():
-            records.append(record)
-    return records
+            yield record
+
+
+def split_records(text: str) -> list[str]:
+    """All records of a delimited text (see ``iter_records``)."""
+    return list(iter_records(text))
 
 
 def choose_delimiter(header: str) -> str:
@@ -226,6 +238,39 @@ def _parse_contents(contents: pd.Series) -> pd.DataFrame:
     )
 
 
+def parse_header(text: str | None) -> dict | None:
+    """Delimiter and header cells of one export's text, reading only its first record."""
+    if text is None:
+        return None
+    first = next(iter_records(text), None)
+    if first is None:
+        return None
+    delimiter = choose_delimiter(first)
+    return {"delimiter": delimiter, "header": split_cells(first, delimiter), "records": None}
+
+
+@F.pandas_udf(_PARSED)
+def _parse_headers(contents: pd.Series) -> pd.DataFrame:
+    parsed = [parse_header(text) for text in contents]
+    return pd.DataFrame(
+        {
+            "delimiter": [p["delimiter"] if p else None for p in parsed],
+            "header": [p["header"] if p else None for p in parsed],
+            "records": [None] * len(parsed),
+        }
+    )
+
+
+def parse_export_headers(files: DataFrame) -> DataFrame:
+    """One row per readable text export with its delimiter and header cells only."""
+    text = readable_text_files(files)
+    return text.select(
+        "file_id", "file_name", "uploaded_at", _parse_headers(F.col("content")).alias("_p")
+    ).select("file_id", "file_name", "uploaded_at", "_p.delimiter", "_p.header").where(
+        F.col("header").isNotNull()
+    )
+
+
 def parse_exports(files: DataFrame) -> DataFrame:
     """One row per readable text export with its delimiter, header and records."""
     text = readable_text_files(files)
