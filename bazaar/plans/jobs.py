@@ -27,7 +27,7 @@ from bazaar.operators import (
 from bazaar.operators.filters import DEFAULT_SLICE, SOURCE_SLICE, Bundle, bundle_summary, filter_bundle
 from bazaar.operators.filters import filtered_kpi_summary as _filtered_kpi_summary
 from bazaar.session import work_folder
-from bazaar.sources import exports, tables, workbooks
+from bazaar.sources import exports, files, tables, workbooks
 
 
 def _orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,7 +215,12 @@ def load_bundle(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.validate_order_lines(_orders(spark, folder))
+    """Write clean and quarantined lines under the shared work folder and
+    return the quarantined rows with the rule each failed."""
+    target = work_folder(spark, "validated-order-lines")
+    result = quality.split_valid_lines(_orders(spark, folder), f"{target}/clean", f"{target}/quarantine")
+    quarantined = spark.read.parquet(result.quarantine_path)
+    return quarantined.select("order_id", "line_no", "ingested_at", "reason")
 
 
 def current_order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,7 +232,11 @@ def current_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.dedupe_report(_orders(spark, folder))
+    """Write the deduplicated lines under the shared work folder and report,
+    per source file, the rows in, rows kept and rows removed."""
+    lines = _orders(spark, folder)
+    quality.write_deduplicated(lines, f"{work_folder(spark, 'deduplicated-order-lines')}/lines")
+    return quality.dedupe_report(lines)
 
 
 def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,3 +327,8 @@ def rfm_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.cancellation_risk_scores(_orders(spark, folder))
+
+
+def export_folder_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Classify every export file stored under ``path``."""
+    return exports.scan_export_files(files.read_export_folder(spark, path))

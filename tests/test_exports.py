@@ -7,6 +7,8 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import os
+import tempfile
 
 import duckdb
 import pytest
@@ -183,3 +185,18 @@ def test_merge_drops_repeats_within_a_source(spark):
     assert ("order_date", "a.csv") not in coverage
     appended = merge.append_uploaded_orders(files)
     assert appended.count() == 3
+
+
+def test_exports_read_from_a_folder(spark):
+    from bazaar.sources import files as file_source
+
+    folder = tempfile.mkdtemp(prefix="exports-")
+    for _, name, content in ODD_FILES:
+        with open(os.path.join(folder, name), "wb") as handle:
+            handle.write((content or "").encode("utf-8") if content is not None else b"%PDF-1.4 made-up bytes")
+    rows = file_source.read_export_folder(spark, folder)
+    scan = {r["file_name"]: r["status"] for r in exports.scan_export_files(rows).collect()}
+    assert scan["semi.txt"] == "ok" and scan["report.pdf"] == "unsupported" and scan["empty.csv"] == "empty"
+    assert scan["book.xlsx"] == "unreadable"
+    ingested = conform.ingest_export_files(rows)
+    assert ingested.where("source_file = 'semi.txt'").count() == 2

@@ -57,3 +57,17 @@ def test_summary_matches_results(spark):
     first = [json.loads(t) for t in summary["profitability"]["first_rows"]]
     top = spark_rows(products.product_pareto(bundle.order_lines).limit(5))
     assert [f["product_name"] for f in first] == [t[1] for t in top]
+
+
+def test_pipeline_from_uploads(spark):
+    from bazaar.plans import pipeline
+
+    files = tables.read_table(spark, data_dir("sf0.01"), "export_files")
+    traffic = tables.read_table(spark, data_dir("sf0.01"), "campaign_traffic")
+    result = pipeline.run_pipeline(files, tempfile.mkdtemp(prefix="pipeline-test-"), traffic, None)
+    cards = result.cards.collect()[0]
+    assert cards["total_orders"] > 0 and cards["total_revenue"] > 0
+    assert [r["stage"] for r in result.funnel.collect()][-1] == "Purchases"
+    log = {r["analysis"]: r["status"] for r in result.log.collect()}
+    assert log["roas"] == "skipped" and log["kpi"] == "calculated"
+    assert os.path.isdir(os.path.join(result.report_folder, "kpi.csv"))

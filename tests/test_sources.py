@@ -60,3 +60,21 @@ def test_date_filter_reaches_the_scan(spark):
     out = filter_bundle(Bundle(lines), date_from=dt.date(2023, 10, 1))
     plan = out.order_lines._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "order_date" in plan.split("PushedFilters")[1].split("]")[0]
+
+
+def test_validation_and_dedupe_write_their_tables(spark):
+    from bazaar.operators import quality
+
+    lines = tables.order_lines(spark, data_dir("odd"))
+    folder = tempfile.mkdtemp(prefix="quality-")
+    result = quality.split_valid_lines(lines, f"{folder}/clean", f"{folder}/quarantine")
+    clean = spark.read.parquet(result.clean_path)
+    quarantined = spark.read.parquet(result.quarantine_path)
+    assert clean.count() + quarantined.count() == lines.count()
+    assert clean.columns == lines.columns
+    counts = {r["reason"]: r["rows"] for r in result.counts.collect()}
+    assert sum(counts.values()) == quality.validate_order_lines(lines).count()
+    removed = quality.write_deduplicated(lines, f"{folder}/dedup").collect()[0]["removed"]
+    report = quality.dedupe_report(lines).agg(F.sum("removed")).collect()[0][0]
+    assert removed == report
+    assert spark.read.parquet(f"{folder}/dedup").count() == lines.count() - removed
