@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -23,7 +24,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 
 from bazaar.operators import campaigns, customers, funnel, metrics, products, trends
 from bazaar.operators.filters import Bundle
-from bazaar.session import work_folder
+from bazaar.session import checkpoint_root, work_folder
 from bazaar.sources.tables import load_bundle, release_bundle
 
 
@@ -96,19 +97,32 @@ def _skip_reason(analysis: Analysis, bundle: Bundle, has_traffic: bool, has_spen
     return None
 
 
-def run_analyses(bundle: Bundle) -> tuple[dict[str, DataFrame], list[tuple[int, str, str, str | None]]]:
-    """Every analysis the bundle allows, as lazy DataFrames, and the log."""
+def _in_parallel(fn: Callable, items: list, workers: int) -> list:
+    """Run ``fn`` over ``items`` from a few driver threads; Spark runs the jobs
+    they submit concurrently, which keeps the cluster busy while small jobs
+    wait on scheduling."""
+    if workers <= 1 or len(items) <= 1:
+        return [fn(item) for item in items]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(fn, items))
+
+
+def run_analyses(
+    bundle: Bundle, workers: int = 4
+) -> tuple[dict[str, DataFrame], list[tuple[int, str, str, str | None]]]:
+    """Every analysis the bundle allows, as DataFrames, and the log.
+
+    Analyses that rank customers or products materialise their ranked input
+    while being built; they are built concurrently.
+    """
     has_traffic = bundle.traffic is not None and not bundle.traffic.isEmpty()
     has_spend = bundle.ad_spend is not None and not bundle.ad_spend.isEmpty()
-    results: dict[str, DataFrame] = {}
-    log = []
-    for seq, analysis in enumerate(ANALYSES, start=1):
-        reason = _skip_reason(analysis, bundle, has_traffic, has_spend)
-        if reason is None:
-            results[analysis.name] = analysis.build(bundle)
-            log.append((seq, analysis.name, "calculated", None))
-        else:
-            log.append((seq, analysis.name, "skipped", reason))
+    checkpoint_root(bundle.order_lines.sparkSession)
+    plan = [(seq, a, _skip_reason(a, bundle, has_traffic, has_spend)) for seq, a in enumerate(ANALYSES, start=1)]
+    runnable = [(seq, a) for seq, a, reason in plan if reason is None]
+    built = _in_parallel(lambda item: item[1].build(bundle), runnable, workers)
+    results = {a.name: df for (_, a), df in zip(runnable, built)}
+    log = [(seq, a.name, "calculated" if reason is None else "skipped", reason) for seq, a, reason in plan]
     return results, log
 
 
@@ -119,13 +133,36 @@ def _narrow(bundle: Bundle) -> Bundle:
     return Bundle(lines, bundle.traffic, bundle.ad_spend)
 
 
-def summarize(name: str, result: DataFrame) -> tuple | None:
-    """Shape, columns and up to five first rows (as JSON objects) of a result."""
-    rows = result.count()
-    if rows == 0:
-        return None
-    first = [r[0] for r in result.limit(5).select(F.to_json(F.struct(*result.columns), {"ignoreNullFields": "false"})).collect()]
-    return (name, rows, len(result.columns), list(result.columns), first)
+def _summary_row(name: str, result: DataFrame) -> DataFrame:
+    """One row: the result's name, shape, columns and first five rows as JSON.
+
+    ``limit`` keeps the result's own order in a single partition, so ids
+    assigned after it follow that order.
+    """
+    as_json = F.to_json(F.struct(*result.columns), {"ignoreNullFields": "false"})
+    first = (
+        result.limit(5)
+        .select(F.monotonically_increasing_id().alias("_i"), as_json.alias("_j"))
+        .agg(F.sort_array(F.collect_list(F.struct("_i", "_j"))).alias("_rows"))
+    )
+    counted = result.agg(F.count(F.lit(1)).alias("row_count"))
+    return counted.crossJoin(first).select(
+        F.lit(name).alias("result"),
+        "row_count",
+        F.lit(len(result.columns)).cast("int").alias("column_count"),
+        F.array(*[F.lit(c) for c in result.columns]).alias("column_names"),
+        F.transform("_rows", lambda r: r["_j"]).alias("first_rows"),
+    )
+
+
+def summary_frame(results: dict[str, DataFrame]) -> DataFrame:
+    """Summary rows of all non-empty results, computed as one Spark job whose
+    branches run side by side."""
+    rows = [_summary_row(name, df) for name, df in results.items()]
+    combined = rows[0]
+    for row in rows[1:]:
+        combined = combined.unionByName(row)
+    return combined.where(F.col("row_count") > 0)
 
 
 def result_summary(bundle: Bundle) -> DataFrame:
@@ -135,13 +172,15 @@ def result_summary(bundle: Bundle) -> DataFrame:
     narrow = _narrow(bundle)
     try:
         results, _ = run_analyses(narrow)
-        rows = [s for name, df in results.items() if (s := summarize(name, df)) is not None]
+        rows = summary_frame(results).collect() if results else []
     finally:
         narrow.order_lines.unpersist()
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
-def run_report(bundle: Bundle, output_root: str, stamp: dt.datetime | None = None) -> tuple[str, DataFrame]:
+def run_report(
+    bundle: Bundle, output_root: str, stamp: dt.datetime | None = None, workers: int = 4
+) -> tuple[str, DataFrame]:
     """Write every calculated, non-empty result into a new report folder.
 
     Each result goes to ``<folder>/<name>.csv/`` (CSV part files with a header)
@@ -151,20 +190,23 @@ def run_report(bundle: Bundle, output_root: str, stamp: dt.datetime | None = Non
     spark = bundle.order_lines.sparkSession
     folder = f"{output_root.rstrip('/')}/report_{(stamp or dt.datetime.now()).strftime('%Y%m%d_%H%M%S')}"
     narrow = _narrow(bundle)
-    summaries = []
     try:
-        results, log = run_analyses(narrow)
-        for name, result in results.items():
+        results, log = run_analyses(narrow, workers)
+        summaries = summary_frame(results).collect() if results else []
+        non_empty = {r["result"] for r in summaries}
+
+        def write(item: tuple[str, DataFrame]) -> None:
+            name, result = item
+            if name not in non_empty:
+                return
             kept = result.persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                summary = summarize(name, kept)
-                if summary is None:
-                    continue
-                summaries.append(summary)
                 kept.write.mode("overwrite").option("header", True).csv(f"{folder}/{name}.csv")
                 kept.write.mode("overwrite").json(f"{folder}/{name}.json")
             finally:
                 kept.unpersist()
+
+        _in_parallel(write, list(results.items()), workers)
     finally:
         narrow.order_lines.unpersist()
     spark.createDataFrame(summaries, SUMMARY_SCHEMA).coalesce(1).write.mode("overwrite").json(f"{folder}/summary.json")
