@@ -91,14 +91,16 @@ _VERSION = ("ingested_at", "source_file")
 def latest_versions(order_lines: DataFrame) -> DataFrame:
     """Keep the newest load of each (order_id, line_no).
 
-    Newest means greatest ingested_at, then greatest source_file; remaining
-    ties are identical rows, of which one is kept. Implemented as a hash
-    aggregate taking the maximum of a struct led by the version columns, so it
-    needs no sort and combines partial results before the shuffle.
+    Newest means greatest ingested_at, then greatest source_file; among rows
+    still tied one is kept, chosen by a hash of its other columns so that the
+    choice never depends on partitioning and re-applying a load changes
+    nothing. ``max_by`` compares only that short ordering key and combines
+    partial results before the shuffle.
     """
-    others = [c for c in order_lines.columns if c not in LINE_KEY and c not in _VERSION]
-    packed = F.struct(*[F.col(c) for c in _VERSION], *[F.col(c) for c in others])
-    newest = order_lines.groupBy(*LINE_KEY).agg(F.max(packed).alias("_row"))
+    others = [c for c in order_lines.columns if c not in LINE_KEY]
+    rest = [c for c in others if c not in _VERSION]
+    version = F.struct(*[F.col(c) for c in _VERSION], F.xxhash64(*[F.col(c) for c in rest]).alias("_h"))
+    newest = order_lines.groupBy(*LINE_KEY).agg(F.max_by(F.struct(*[F.col(c) for c in others]), version).alias("_row"))
     flat = newest.select(*LINE_KEY, "_row.*")
     return flat.select(*order_lines.columns)
 

@@ -8,9 +8,8 @@ after each micro-batch in a way that makes replaying a batch harmless:
   replayed batch changes nothing.
 - Aggregates keep their running state in Spark's state store and emit, per
   micro-batch, the complete new values of the keys that changed ("update"
-  mode). Those rows replace their partitions of the result table through
-  dynamic partition overwrite, so writing the same values twice is the same
-  as writing them once.
+  mode). Those rows replace the rows of the same key in the (small) result
+  table, so writing the same values twice is the same as writing them once.
 
 Exact distinct order counts cannot be kept by a streaming aggregate directly.
 They are kept as one state row per (group, order) holding that order's sums,
@@ -45,6 +44,21 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
+def _replace_rows(updates: DataFrame, path: str, key: str) -> None:
+    """Replace the rows of a small result table (one row per ``key``) by the
+    batch's complete new values; other rows stay. The merged table is
+    materialised before it overwrites the old one, and replacing a row with
+    the same values twice leaves the same table."""
+    spark = updates.sparkSession
+    if path_exists(spark, path):
+        old = spark.read.parquet(path)
+        kept = old.join(updates.select(key), old[key].eqNullSafe(updates[key]), "left_anti")
+        merged = kept.unionByName(updates.select(*old.columns))
+    else:
+        merged = updates
+    reliable_checkpoint(merged).coalesce(1).write.mode("overwrite").parquet(path)
+
+
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
@@ -121,7 +135,7 @@ def run_stream_daily_trend(
         totals = days.groupBy("date").agg(
             F.count("order_id").alias("orders"), F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit")
         )
-        _overwrite_partitions(totals, result_path, "date")
+        _replace_rows(totals, result_path, "date")
 
     writer = per_order.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     run_until_caught_up(writer)
@@ -153,7 +167,7 @@ def run_stream_cancellation_rate(
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         rated = batch.withColumn("rate_pct", round_ratio("cancelled_lines", "lines", 1, 100))
-        _overwrite_partitions(rated, result_path, "date")
+        _replace_rows(rated, result_path, "date")
 
     writer = per_day.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     run_until_caught_up(writer)
@@ -225,7 +239,7 @@ def run_stream_campaign_roas(
                 "roas"
             ),
         )
-        _overwrite_partitions(rows, result_path, "campaign")
+        _replace_rows(rows, result_path, "campaign")
 
     writer = per_order.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     run_until_caught_up(writer)
