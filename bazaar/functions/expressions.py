@@ -53,11 +53,6 @@ def round_ratio(numerator: str | Column, denominator: str | Column, digits: int
     return F.round(quotient, digits).cast("double")
 
 
-def half_up(value: str | Column, digits: int = 0) -> Column:
-    """Round a double half away from zero through its decimal text."""
-    return F.round(col(value).cast("decimal(38,12)"), digits).cast("double")
-
-
 def discount_band(discount: str | Column = "discount_pct") -> Column:
     """Discount band of a line: exact 0, then at most 10, 20, 30 percent, else 30%+.
 
@@ -129,15 +124,6 @@ def persian_parts(day: str | Column) -> Column:
     )
 
 
-def persian_month(day: str | Column = "order_date") -> Column:
-    """Persian year and month of a Gregorian day as 'YYYY-MM' (ASCII digits)."""
-    parts = persian_parts(day)
-    return F.when(
-        col(day).isNotNull(),
-        F.format_string("%04d-%02d", parts["year"], parts["month"]),
-    )
-
-
 def with_persian_month(df: DataFrame, day: str, out: str) -> DataFrame:
     """Add ``out``, the 'YYYY-MM' Persian month of ``day``, in staged projections.
 

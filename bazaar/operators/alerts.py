@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.expressions import CANCELLED, REFUNDED, line_profit, round_ratio
 
-ALERT_COLUMNS = "seq int, alert string, product_count bigint, amount bigint, rate double"
-
 
 def loss_products(order_lines: DataFrame) -> DataFrame:
     """Products whose below-cost lines lose money in total.
@@ -83,9 +81,12 @@ def cancellation_alert(order_lines: DataFrame, threshold: float = 0.15) -> DataF
         F.count(F.when(status.isin(CANCELLED, REFUNDED), True)).alias("_bad"),
         F.count(F.lit(1)).alias("_all"),
     )
-    return shares.where(
-        (F.col("_all") > 0) & (F.col("_bad").cast("double") > F.col("_all").cast("double") * threshold)
-    ).select(round_ratio("_bad", "_all", 1, 100).alias("rate_pct"))
+    exceeds = F.col("_bad").cast("decimal(20,0)") > F.col("_all").cast("decimal(20,0)") * F.lit(
+        str(threshold)
+    ).cast("decimal(12,6)")
+    return shares.where((F.col("_all") > 0) & exceeds).select(
+        round_ratio("_bad", "_all", 1, 100).alias("rate_pct")
+    )
 
 
 CANCELLATION_ALERT_SQL = """

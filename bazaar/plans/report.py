@@ -12,7 +12,6 @@ The log is kept out of the result files.
 from __future__ import annotations
 
 import datetime as dt
-import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -213,11 +212,6 @@ def run_report(
     return folder, spark.createDataFrame(log, LOG_SCHEMA)
 
 
-def report_log_json(log: DataFrame) -> str:
-    """The log as one JSON text, for printing next to a report."""
-    return json.dumps([r.asDict() for r in log.orderBy("seq").collect()], ensure_ascii=False)
-
-
 # --- jobs over a folder of tables ---------------------------------------------------
 
 

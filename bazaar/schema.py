@@ -89,23 +89,3 @@ TABLES = {
 
 # Key of one order line; the newest load of a key is the current version.
 LINE_KEY = ("order_id", "line_no")
-
-# Canonical order-line fields produced by conforming an uploaded export,
-# with the Spark type each is cast to.
-CONFORMED_ORDER_FIELDS = StructType(
-    [
-        StructField("order_date", DateType()),
-        StructField("product_name", StringType()),
-        StructField("quantity", LongType()),
-        StructField("unit_price", LongType()),
-        StructField("total_price", LongType()),
-        StructField("unit_cost", DoubleType()),
-        StructField("customer_phone", StringType()),
-        StructField("order_id", StringType()),
-        StructField("utm_campaign", StringType()),
-        StructField("order_status", StringType()),
-        StructField("category", StringType()),
-        StructField("profit", LongType()),
-        StructField("discount_pct", DoubleType()),
-    ]
-)

@@ -31,7 +31,6 @@ TEXT_EXTENSIONS = ("csv", "txt")
 DELIMITERS = (",", ";", "\t")
 
 BOM = "\ufeff"
-_BLANK = r"^\s*$"
 
 
 def extension(file_name: str | Column = "file_name") -> Column:

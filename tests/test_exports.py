@@ -185,6 +185,8 @@ def test_merge_drops_repeats_within_a_source(spark):
     assert ("order_date", "a.csv") not in coverage
     appended = merge.append_uploaded_orders(files)
     assert appended.count() == 3
+    report = {r["source_file"]: (r["rows_in"], r["rows_out"], r["removed"]) for r in merge.merge_report(files).collect()}
+    assert report == {"a.csv": (2, 1, 1), "b.csv": (1, 1, 0)}
 
 
 def test_exports_read_from_a_folder(spark):
