@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.expressions import CANCELLED, COMPLETED, PENDING, REFUNDED
 from bazaar.schema import LINE_KEY, ORDER_LINES
-from bazaar.session import for_partitioned_write, path_exists, reliable_checkpoint
+from bazaar.session import for_partitioned_write, path_exists, reliable_checkpoint, rows_in_partitions
 
 # Statuses a valid line may carry, compared as exact text.
 VALID_STATUSES = (COMPLETED, CANCELLED, REFUNDED, PENDING)
@@ -122,10 +122,11 @@ WHERE rn = 1
 def upsert_current_lines(updates: DataFrame, table_path: str, partition_col: str = "order_date") -> None:
     """Merge a load of order lines into the current-lines table at ``table_path``.
 
-    The table is Parquet partitioned by ``partition_col``. Only partitions that
-    hold a key of the load (its old version) or receive one of its rows are
-    rewritten, through dynamic partition overwrite; the rest of the table is
-    not touched. A row never replaces a newer version of its line, so applying
+    The table is Parquet partitioned by ``partition_col``. Finding old versions
+    of the load's keys reads only the key and partition columns; then only
+    partitions that hold such a version or receive one of the load's rows are
+    read in full and rewritten, through dynamic partition overwrite; the rest
+    of the table is not touched. A row never replaces a newer version of its line, so applying
     the same load again leaves the table unchanged, which makes a retried or
     replayed load safe.
     """
@@ -139,10 +140,8 @@ def upsert_current_lines(updates: DataFrame, table_path: str, partition_col: str
     existing = spark.read.schema(ORDER_LINES).parquet(table_path)
     keys = incoming.select(*LINE_KEY)
     old_parts = existing.join(keys, list(LINE_KEY), "left_semi").select(partition_col)
-    touched = old_parts.unionByName(incoming.select(partition_col)).distinct()
-    affected = existing.join(
-        touched, existing[partition_col].eqNullSafe(touched[partition_col]), "left_semi"
-    )
+    touched = old_parts.unionByName(incoming.select(partition_col))
+    affected = rows_in_partitions(existing, touched, partition_col)
     merged = latest_versions(affected.unionByName(incoming))
     staged = reliable_checkpoint(for_partitioned_write(merged, partition_col, *LINE_KEY))
     staged.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(table_path)

@@ -106,3 +106,27 @@ def for_partitioned_write(df: DataFrame, partition_col: str, *keys: str) -> Data
     """
     slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     return df.repartitionByRange(slices, F.col(partition_col), *[F.col(k) for k in keys])
+
+
+# Most partition values a merge lists explicitly for partition pruning; a day
+# partitioning stays far below it (about 365 values a year).
+MAX_PRUNED_PARTITIONS = 20000
+
+
+def rows_in_partitions(table: DataFrame, values: DataFrame, partition_col: str) -> DataFrame:
+    """Rows of ``table`` whose ``partition_col`` is one of ``values`` (NULL included).
+
+    The distinct values are few (one per partition touched), checked against
+    ``MAX_PRUNED_PARTITIONS``, and written into the filter as literals, so the
+    scan reads only those partitions. Beyond the limit a semi join is used.
+    """
+    distinct = values.select(partition_col).distinct()
+    listed = distinct.limit(MAX_PRUNED_PARTITIONS + 1).collect()
+    if len(listed) > MAX_PRUNED_PARTITIONS:
+        return table.join(distinct, table[partition_col].eqNullSafe(distinct[partition_col]), "left_semi")
+    present = [r[0] for r in listed if r[0] is not None]
+    column = F.col(partition_col)
+    condition = column.isin(*present) if present else F.lit(False)
+    if len(present) < len(listed):
+        condition = condition | column.isNull()
+    return table.where(condition)

@@ -29,7 +29,14 @@ from bazaar.functions.expressions import CANCELLED, REFUNDED, is_completed, line
 from bazaar.operators.conform import ingest_export_files
 from bazaar.operators.quality import read_current_lines, upsert_current_lines
 from bazaar.schema import AD_SPEND, EXPORT_FILES, ORDER_LINES
-from bazaar.session import for_partitioned_write, path_exists, reliable_checkpoint, table_path, work_folder
+from bazaar.session import (
+    for_partitioned_write,
+    path_exists,
+    reliable_checkpoint,
+    rows_in_partitions,
+    table_path,
+    work_folder,
+)
 from bazaar.sources.exports import scan_export_files
 from bazaar.sources.tables import read_table
 from bazaar.streaming.sources import read_stream, run_until_caught_up
@@ -69,8 +76,7 @@ def _merge_pairs(batch: DataFrame, path: str, schema: StructType, keys: list[str
     values = [c for c in schema.fieldNames() if c not in keys]
     if path_exists(spark, path):
         existing = _read(spark, path, schema)
-        touched = batch.select(partition_col).distinct()
-        old = existing.join(touched, existing[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
+        old = rows_in_partitions(existing, batch, partition_col)
         candidates = old.unionByName(batch.select(*schema.fieldNames()))
     else:
         candidates = batch.select(*schema.fieldNames())
@@ -130,8 +136,7 @@ def run_stream_daily_trend(
         update = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         _merge_pairs(update, pairs_path, _DAY_PAIRS, ["date", "order_id"], "date")
         pairs = _read(batch.sparkSession, pairs_path, _DAY_PAIRS)
-        touched = update.select("date").distinct()
-        days = pairs.join(touched, pairs["date"].eqNullSafe(touched["date"]), "left_semi")
+        days = rows_in_partitions(pairs, update, "date")
         totals = days.groupBy("date").agg(
             F.count("order_id").alias("orders"), F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit")
         )
@@ -224,7 +229,7 @@ def run_stream_campaign_roas(
         pairs = _read(session, pairs_path, _CAMPAIGN_PAIRS)
         touched = update.select("campaign").distinct()
         sales = (
-            pairs.join(touched, pairs["campaign"].eqNullSafe(touched["campaign"]), "left_semi")
+            rows_in_partitions(pairs, update, "campaign")
             .groupBy("campaign")
             .agg(F.sum("revenue").alias("_revenue"), F.count("order_id").alias("_purchases"))
         )
