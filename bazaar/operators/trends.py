@@ -99,3 +99,26 @@ SELECT CASE WHEN order_date IS NOT NULL THEN
        CAST(sum(total_price - unit_cost * quantity) AS BIGINT) AS profit
 FROM m GROUP BY 1 ORDER BY 1 NULLS LAST
 """
+
+
+def hourly_sales(order_lines: DataFrame) -> DataFrame:
+    """Completed orders, lines and revenue per ISO weekday (1 = Monday) and order hour.
+
+    Lines without a date or hour form their own group (NULL weekday or hour).
+    """
+    done = order_lines.where(is_completed())
+    weekday = (F.weekday("order_date") + 1).cast("int").alias("weekday")
+    out = done.groupBy(weekday, F.col("order_hour").alias("hour")).agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("total_price").alias("revenue"),
+    )
+    return out.orderBy(F.col("weekday").asc_nulls_last(), F.col("hour").asc_nulls_last())
+
+
+HOURLY_SALES_SQL = """
+SELECT CAST(isodow(order_date) AS INTEGER) AS weekday, order_hour AS hour, count(DISTINCT order_id) AS orders,
+       count(*) AS lines, CAST(sum(total_price) AS BIGINT) AS revenue
+FROM order_lines WHERE order_status = 'completed'
+GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST
+"""

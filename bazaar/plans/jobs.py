@@ -84,6 +84,10 @@ def jalali_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return trends.jalali_monthly_trend(_orders(spark, folder))
 
 
+def hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.hourly_sales(_orders(spark, folder))
+
+
 # --- products -----------------------------------------------------------------
 
 
