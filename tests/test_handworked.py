@@ -8,6 +8,7 @@ import pytest
 
 from bazaar.operators import alerts, campaigns, customers, funnel, metrics, products, trends
 
+# A made-up shop: five orders, six lines, three customers, one cancelled and one refunded order.
 LINES = [
     (1, "2023-09-23", "c1", "A", "x", 2, 100, 60, 200, 0.0, "g_brand", "completed"),
     (1, "2023-09-23", "c1", "B", "y", 1, 180, 100, 180, 0.1, "g_brand", "completed"),

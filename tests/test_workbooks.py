@@ -67,6 +67,7 @@ def test_uploaded_workbook_and_broken_bytes(spark):
     with open(path, "rb") as handle:
         text = workbooks.encode_for_upload(handle.read())
     uploaded = dt.datetime(2024, 4, 1)
+    # Made-up uploads: a real workbook, deliberately corrupt bytes ("not a zip"), and no bytes.
     files = spark.createDataFrame(
         [(1, "sales.xlsx", uploaded, text), (2, "broken.xlsx", uploaded, "bm90IGEgemlw"), (3, "x.xlsx", uploaded, None)],
         EXPORT_FILES,
