@@ -46,8 +46,7 @@ ANALYSES = [
              lambda b: funnel.funnel_counts(b.traffic, b.order_lines), needs_traffic=True),
     Analysis("roas", ("utm_campaign", "total_price", "order_id") + _STATUS,
              lambda b: campaigns.campaign_roas(b.order_lines, b.ad_spend), needs_traffic=True, needs_spend=True),
-    Analysis("rfm", ("customer_phone", "order_id", "total_price", "order_date") + _STATUS,
-             lambda b: customers.rfm_segments(b.order_lines)),
+    Analysis("rfm", ("customer_phone", "order_id", "total_price") + _STATUS, lambda b: _segments(b.order_lines)),
     Analysis("profitability",
              ("product_name", "category", "total_price", "quantity", "unit_cost", "order_id") + _STATUS,
              lambda b: products.product_pareto(b.order_lines)),
@@ -65,6 +64,13 @@ ANALYSES = [
              lambda b: metrics.discount_impact(b.order_lines)),
 ]
 
+def _segments(order_lines: DataFrame) -> DataFrame:
+    """RFM segments, or the frequency-monetary variant when lines carry no dates."""
+    if "order_date" in order_lines.columns:
+        return customers.rfm_segments(order_lines)
+    return customers.fm_segments(order_lines)
+
+
 LOG_SCHEMA = StructType(
     [
         StructField("seq", IntegerType()),

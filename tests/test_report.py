@@ -10,7 +10,7 @@ import tempfile
 
 from conftest import data_dir, spark_rows
 
-from bazaar.operators import metrics, products
+from bazaar.operators import customers, metrics, products
 from bazaar.operators.filters import Bundle
 from bazaar.plans import report
 from bazaar.sources import tables
@@ -71,3 +71,11 @@ def test_pipeline_from_uploads(spark):
     log = {r["analysis"]: r["status"] for r in result.log.collect()}
     assert log["roas"] == "skipped" and log["kpi"] == "calculated"
     assert os.path.isdir(os.path.join(result.report_folder, "kpi.csv"))
+
+
+def test_segments_without_dates(spark):
+    lines = tables.order_lines(spark, data_dir("sf0.001")).drop("order_date")
+    results, log = report.run_analyses(Bundle(lines, None, None))
+    assert dict((n, s) for _, n, s, _ in log)["rfm"] == "calculated"
+    expected = spark_rows(customers.fm_segments(lines))
+    assert sorted(spark_rows(results["rfm"]), key=str) == sorted(expected, key=str)

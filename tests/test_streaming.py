@@ -11,8 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 from conftest import assert_same_rows, data_dir, spark_rows
 
-from bazaar.operators import campaigns, quality, trends
-from bazaar.sources import tables
+from bazaar.operators import campaigns, conform, quality, trends
+from bazaar.sources import exports, tables
 from bazaar.streaming import jobs as streams
 
 CHUNKS = 5
@@ -108,3 +108,24 @@ def test_stream_cancellation_rate_counts_every_line(spark, chunks):
     total = {r["date"]: r["n"] for r in lines.groupBy(lines.order_date.alias("date")).count().withColumnRenamed("count", "n").collect()}
     got = {r["date"]: r["lines"] for r in result.collect()}
     assert got == total
+
+
+def test_export_streams_take_each_file_once(spark):
+    exports_table = pq.read_table(os.path.join(data_dir("sf0.01"), "export_files.parquet"))
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    parts = [exports_table.slice(i, 3) for i in range(0, exports_table.num_rows, 3)]
+    _feed(source, parts, 1)
+    streams.run_stream_scan_export_files(spark, source, f"{work}/scan", f"{work}/scan-cp", max_files_per_trigger=1)
+    streams.run_stream_ingest_export_files(spark, source, f"{work}/ingest", f"{work}/ingest-cp", max_files_per_trigger=1)
+    _feed(source, parts, len(parts))
+    scanned = streams.run_stream_scan_export_files(spark, source, f"{work}/scan", f"{work}/scan-cp", max_files_per_trigger=1)
+    ingested = streams.run_stream_ingest_export_files(
+        spark, source, f"{work}/ingest", f"{work}/ingest-cp", max_files_per_trigger=1
+    )
+    files = tables.read_table(spark, data_dir("sf0.01"), "export_files")
+    assert sorted(spark_rows(scanned)) == sorted(spark_rows(exports.scan_export_files(files)))
+    batch = conform.ingest_export_files(files)
+    assert ingested.count() == batch.count()
+    assert ingested.select("file_id", "record_no").distinct().count() == batch.count()
