@@ -16,9 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Settings every session of this package wants: adaptive execution to coalesce
-# small shuffles and split skewed join partitions, and no web UI.
+# small shuffles and split skewed join partitions, streaming state kept in
+# RocksDB (off-heap, spills to local disk, checkpointed incrementally) because
+# exact distinct counts keep one state row per order, and no web UI.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
@@ -96,6 +100,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+# Target size of one range slice (a task's share of a ranked or rewritten table).
+SLICE_BYTES = 256 * 1024 * 1024
+MAX_SLICES = 100_000
+
+
+def slices_for(df: DataFrame) -> int:
+    """Number of range slices for ``df``: its estimated size over ``SLICE_BYTES``,
+    never fewer than the shuffle partitions nor more than ``MAX_SLICES``."""
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    try:
+        estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return floor
+    return max(floor, min(MAX_SLICES, -(-estimate // SLICE_BYTES)))
+
+
 def for_partitioned_write(df: DataFrame, partition_col: str, *keys: str) -> DataFrame:
     """Arrange rows for a write partitioned by ``partition_col``.
 
@@ -104,8 +124,7 @@ def for_partitioned_write(df: DataFrame, partition_col: str, *keys: str) -> Data
     and a partition value holding a large share of the rows is split across
     several tasks by its keys instead of landing in one.
     """
-    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartitionByRange(slices, F.col(partition_col), *[F.col(k) for k in keys])
+    return df.repartitionByRange(slices_for(df), F.col(partition_col), *[F.col(k) for k in keys])
 
 
 # Most partition values a merge lists explicitly for partition pruning; a day

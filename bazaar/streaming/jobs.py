@@ -179,6 +179,15 @@ def run_stream_cancellation_rate(
     return _read(spark, result_path, CANCELLATION_RATE).orderBy("date")
 
 
+STREAM_CANCELLATION_RATE_SQL = """
+SELECT order_date AS date, count(*) AS lines,
+       count(*) FILTER (WHERE order_status IN ('cancelled', 'refunded')) AS cancelled_lines,
+       ((2000 * CAST(count(*) FILTER (WHERE order_status IN ('cancelled', 'refunded')) AS HUGEINT) + count(*))
+         // (2 * count(*))) / 10.0 AS rate_pct
+FROM order_lines WHERE order_date IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+
 # --- return on ad spend per campaign -------------------------------------------------
 
 _CAMPAIGN_PAIRS = StructType(

@@ -129,3 +129,15 @@ def test_export_streams_take_each_file_once(spark):
     batch = conform.ingest_export_files(files)
     assert ingested.count() == batch.count()
     assert ingested.select("file_id", "record_no").distinct().count() == batch.count()
+
+
+def test_cancellation_rate_matches_sql(spark, chunks):
+    from conftest import duck_connection, duck_rows
+
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    _feed(source, chunks, CHUNKS)
+    result = streams.run_stream_cancellation_rate(spark, source, f"{work}/out", f"{work}/cp", max_files_per_trigger=3)
+    expected = duck_rows(duck_connection(data_dir("odd")), streams.STREAM_CANCELLATION_RATE_SQL)
+    assert_same_rows(spark_rows(result), expected, ordered=True)
