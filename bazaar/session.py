@@ -107,12 +107,20 @@ MAX_SLICES = 100_000
 
 def slices_for(df: DataFrame) -> int:
     """Number of range slices for ``df``: its estimated size over ``SLICE_BYTES``,
-    never fewer than the shuffle partitions nor more than ``MAX_SLICES``."""
-    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    never fewer than the shuffle partitions nor more than ``MAX_SLICES``.
+
+    Plans without statistics (checkpointed data, micro-batches) report Spark's
+    default size, which means "unknown"; they get the shuffle partitions.
+    """
+    conf = df.sparkSession.conf
+    floor = int(conf.get("spark.sql.shuffle.partitions", "200"))
+    unknown = int(conf.get("spark.sql.defaultSizeInBytes", str(2**63 - 1)))
     try:
         estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return floor
+    if estimate >= unknown:
+        return floor
     return max(floor, min(MAX_SLICES, -(-estimate // SLICE_BYTES)))
 
 
