@@ -101,25 +101,19 @@ def status_funnel(order_lines: DataFrame) -> DataFrame:
     """Distinct orders having a completed, cancelled or refunded line, in that order.
 
     Only the exact lower-case texts count; an order loaded twice with
-    different statuses counts under both.
+    different statuses counts under both. Lines are reduced to one row of
+    status flags per order, so the three distinct counts cost one shuffle.
     """
     status = F.col("order_status")
+    outcomes = [("Completed", COMPLETED), ("Cancelled", CANCELLED), ("Refunded", REFUNDED)]
     per_order = (
-        order_lines.where(status.isin(COMPLETED, CANCELLED, REFUNDED) & F.col("order_id").isNotNull())
-        .select("order_id", "order_status")
-        .distinct()
-    )
-    counts = per_order.groupBy("order_status").agg(F.count(F.lit(1)).alias("count"))
-    labels = order_lines.sparkSession.createDataFrame(
-        [(1, "Completed", COMPLETED), (2, "Cancelled", CANCELLED), (3, "Refunded", REFUNDED)],
-        "pos int, stage string, order_status string",
-    )
-    return (
-        labels.join(F.broadcast(counts), "order_status", "left")
-        .select("pos", "stage", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
-        .orderBy("pos")
-        .drop("pos")
+        order_lines.where(status.isin(*[s for _, s in outcomes]) & F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(*[F.max((status == s).cast("int")).alias(f"_{s}") for _, s in outcomes])
     )
+    totals = per_order.agg(*[F.coalesce(F.sum(f"_{s}"), F.lit(0)).cast("long").alias(f"_{s}") for _, s in outcomes])
+    rows = F.array(*[F.struct(F.lit(label).alias("stage"), F.col(f"_{s}").alias("count")) for label, s in outcomes])
+    return totals.select(F.inline(rows))
 
 
 STATUS_FUNNEL_SQL = """

@@ -195,24 +195,24 @@ def run_report(
     spark = bundle.order_lines.sparkSession
     folder = f"{output_root.rstrip('/')}/report_{(stamp or dt.datetime.now()).strftime('%Y%m%d_%H%M%S')}"
     narrow = _narrow(bundle)
+    kept: dict[str, DataFrame] = {}
     try:
         results, log = run_analyses(narrow, workers)
-        summaries = summary_frame(results).collect() if results else []
-        non_empty = {r["result"] for r in summaries}
+        # Results are small aggregates: cache them so the summary job computes
+        # each once and the CSV and JSON writes read the cached rows.
+        kept = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in results.items()}
+        summaries = summary_frame(kept).collect() if kept else []
+        non_empty = [(r["result"], kept[r["result"]]) for r in summaries]
 
         def write(item: tuple[str, DataFrame]) -> None:
             name, result = item
-            if name not in non_empty:
-                return
-            kept = result.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                kept.write.mode("overwrite").option("header", True).csv(f"{folder}/{name}.csv")
-                kept.write.mode("overwrite").json(f"{folder}/{name}.json")
-            finally:
-                kept.unpersist()
-
-        _in_parallel(write, list(results.items()), workers)
+            result.write.mode("overwrite").option("header", True).csv(f"{folder}/{name}.csv")
+            result.write.mode("overwrite").json(f"{folder}/{name}.json")
+
+        _in_parallel(write, non_empty, workers)
     finally:
+        for df in kept.values():
+            df.unpersist()
         narrow.order_lines.unpersist()
     spark.createDataFrame(summaries, SUMMARY_SCHEMA).coalesce(1).write.mode("overwrite").json(f"{folder}/summary.json")
     return folder, spark.createDataFrame(log, LOG_SCHEMA)
