@@ -139,6 +139,10 @@ def repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
     return customers.repeat_rate(_orders(spark, folder))
 
 
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_cohorts(_orders(spark, folder))
+
+
 # --- funnels and campaigns ------------------------------------------------------
 
 
