@@ -202,3 +202,27 @@ def test_exports_read_from_a_folder(spark):
     assert scan["book.xlsx"] == "unreadable"
     ingested = conform.ingest_export_files(rows)
     assert ingested.where("source_file = 'semi.txt'").count() == 2
+
+
+def test_more_header_layouts():
+    names = conform.field_names(conform.INGEST_VOCABULARY)
+
+    def strict(headers):
+        return {f: (None if p is None else headers[p]) for f, (p, _) in zip(names, conform.match_headers(headers, conform.INGEST_VOCABULARY))}
+
+    persian = strict(["تاریخ", "نام کالا", "تعداد", "فی", "موبایل", "شماره فاکتور"])
+    assert persian["order_date"] == "تاریخ" and persian["product_name"] == "نام کالا"
+    assert persian["quantity"] == "تعداد" and persian["unit_price"] == "فی"
+    assert persian["customer_phone"] == "موبایل" and persian["order_id"] == "شماره فاکتور"
+    assert persian["total_price"] is None and persian["unit_cost"] is None
+    orders = strict([
+        "order_id", "order_datetime", "order_date", "order_hour", "customer_phone", "product_name", "category",
+        "quantity", "unit_price", "unit_cost", "total_price", "discount_pct", "device", "utm_campaign", "order_status",
+    ])
+    kept = {f: h for f, h in orders.items() if h is not None}
+    assert len(kept) == 12 and orders["order_date"] == "order_date" and orders["campaign"] == "utm_campaign"
+    assert "order_hour" not in kept.values() and "device" not in kept.values()
+    short = strict(["order_date", "product", "total"])
+    assert short["order_date"] == "order_date" and short["order_id"] is None and short["total_price"] == "total"
+    loose = dict(zip(names, conform.match_headers(["order_date", "product", "total"], conform.INGEST_VOCABULARY, "loose")))
+    assert loose["order_id"][0] == 0 and loose["order_date"][0] is None
