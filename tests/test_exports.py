@@ -226,3 +226,20 @@ def test_more_header_layouts():
     assert short["order_date"] == "order_date" and short["order_id"] is None and short["total_price"] == "total"
     loose = dict(zip(names, conform.match_headers(["order_date", "product", "total"], conform.INGEST_VOCABULARY, "loose")))
     assert loose["order_id"][0] == 0 and loose["order_date"][0] is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_trim_headers_match_python_csv(spark, folder):
+    path = data_dir(folder)
+    expected = []
+    for file_id, name, content in _export_rows(path):
+        ext = name.rsplit(".", 1)[-1].lower()
+        if content is None or ext not in ("csv", "txt"):
+            continue
+        lines = [line for line in _lines(content) if line.strip()]
+        if not lines:
+            continue
+        cells = next(csv.reader([lines[0]], delimiter=_delimiter(lines[0])))
+        expected.extend((file_id, i + 1, cell.strip(" \t\r")) for i, cell in enumerate(cells))
+    got = exports.trim_headers(tables.read_table(spark, path, "export_files"))
+    assert sorted(tuple(r) for r in got.select("file_id", "position", "name").collect()) == sorted(expected)
