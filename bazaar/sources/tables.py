@@ -33,12 +33,15 @@ def check_schema(found: StructType, declared: StructType, table: str) -> None:
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with its declared schema."""
+    """Read ``<folder>/<name>.parquet`` under its declared schema.
+
+    The files are listed once: the schema found in them is checked against the
+    declared one, then the declared columns are selected in declared order.
+    """
     declared = schema or TABLES[name]
-    path = table_path(folder, name)
-    found = spark.read.parquet(path).schema
-    check_schema(found, declared, name)
-    return spark.read.schema(declared).parquet(path)
+    table = spark.read.parquet(table_path(folder, name))
+    check_schema(table.schema, declared, name)
+    return table.select(*declared.fieldNames())
 
 
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
