@@ -71,13 +71,14 @@ class ValidationResult:
 
 def split_valid_lines(order_lines: DataFrame, clean_path: str, quarantine_path: str) -> ValidationResult:
     """Write passing rows unchanged to ``clean_path`` and failing rows with their
-    reason to ``quarantine_path`` (both Parquet); return failures per reason.
+    reason to ``quarantine_path`` (both Parquet, both new paths: existing data
+    is never replaced); return failures per reason.
 
     The checked rows are materialised once so both outputs come from one pass.
     """
     checked = reliable_checkpoint(with_validation(order_lines))
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    checked.where(F.col("reason").isNull()).drop("reason").write.parquet(clean_path)
+    checked.where(F.col("reason").isNotNull()).write.parquet(quarantine_path)
     spark = order_lines.sparkSession
     counts = spark.read.parquet(quarantine_path).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
     return ValidationResult(clean_path, quarantine_path, counts)
@@ -135,7 +136,7 @@ def upsert_current_lines(updates: DataFrame, table_path: str, partition_col: str
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     if not path_exists(spark, table_path):
         staged = for_partitioned_write(incoming, partition_col, *LINE_KEY)
-        staged.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(table_path)
+        staged.write.partitionBy(partition_col).parquet(table_path)
         return
     existing = spark.read.schema(ORDER_LINES).parquet(table_path)
     keys = incoming.select(*LINE_KEY)
@@ -188,8 +189,8 @@ FROM i JOIN o ON i.source_file IS NOT DISTINCT FROM o.source_file ORDER BY 1
 
 
 def write_deduplicated(order_lines: DataFrame, path: str) -> DataFrame:
-    """Write the deduplicated lines to ``path`` and return the total rows removed."""
-    dedupe_within_files(order_lines).write.mode("overwrite").parquet(path)
+    """Write the deduplicated lines to ``path`` (a new path) and return the total rows removed."""
+    dedupe_within_files(order_lines).write.parquet(path)
     spark = order_lines.sparkSession
     kept = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("kept"))
     total = order_lines.agg(F.count(F.lit(1)).alias("total"))

@@ -206,15 +206,15 @@ def run_report(
 
         def write(item: tuple[str, DataFrame]) -> None:
             name, result = item
-            result.write.mode("overwrite").option("header", True).csv(f"{folder}/{name}.csv")
-            result.write.mode("overwrite").json(f"{folder}/{name}.json")
+            result.write.option("header", True).csv(f"{folder}/{name}.csv")
+            result.write.json(f"{folder}/{name}.json")
 
         _in_parallel(write, non_empty, workers)
     finally:
         for df in kept.values():
             df.unpersist()
         narrow.order_lines.unpersist()
-    spark.createDataFrame(summaries, SUMMARY_SCHEMA).coalesce(1).write.mode("overwrite").json(f"{folder}/summary.json")
+    spark.createDataFrame(summaries, SUMMARY_SCHEMA).coalesce(1).write.json(f"{folder}/summary.json")
     return folder, spark.createDataFrame(log, LOG_SCHEMA)
 
 
