@@ -141,3 +141,28 @@ def test_cancellation_rate_matches_sql(spark, chunks):
     result = streams.run_stream_cancellation_rate(spark, source, f"{work}/out", f"{work}/cp", max_files_per_trigger=3)
     expected = duck_rows(duck_connection(data_dir("odd")), streams.STREAM_CANCELLATION_RATE_SQL)
     assert_same_rows(spark_rows(result), expected, ordered=True)
+
+
+def test_upsert_moves_a_reloaded_line_between_partitions(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    work = tempfile.mkdtemp(prefix="upsert-test-")
+    table = os.path.join(work, "current")
+    lines = tables.order_lines(spark, data_dir("sf0.001")).where("order_date IS NOT NULL")
+    quality.upsert_current_lines(lines, table)
+    # A made-up later load: ten lines reloaded without their dates and as refunded.
+    reload = (
+        lines.orderBy("order_id", "line_no").limit(10)
+        .withColumn("order_date", F.lit(None).cast("date"))
+        .withColumn("order_status", F.lit("refunded"))
+        .withColumn("ingested_at", F.lit(dt.datetime(2030, 1, 1)).cast("timestamp_ntz"))
+    )
+    quality.upsert_current_lines(reload, table)
+    current = quality.read_current_lines(spark, table)
+    keys = current.groupBy("order_id", "line_no").count()
+    assert keys.where("count > 1").count() == 0
+    assert current.count() == lines.select("order_id", "line_no").distinct().count()
+    moved = current.join(reload.select("order_id", "line_no"), ["order_id", "line_no"])
+    assert moved.where("order_date IS NULL AND order_status = 'refunded'").count() == 10
