@@ -40,3 +40,16 @@ def test_segments_cover_every_customer(lines):
     assert _total(customers.rfm_segments(lines), "customer_count") == people
     assert _total(customers.fm_segments(lines), "customer_count") == people
     assert _total(customers.repeat_rate(lines), "customer_count") == people
+
+
+@pytest.mark.parametrize("query", [customers.rfm_scores, products.product_pareto, trends.daily_trend])
+def test_results_do_not_depend_on_partitioning(spark, query):
+    lines = tables.order_lines(spark, data_dir("odd"))
+    results = []
+    for partitions in ("1", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            results.append(sorted(map(tuple, query(lines.repartition(int(partitions) + 2)).collect()), key=str))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
