@@ -17,7 +17,6 @@ all documents share isn't gathered in one task.
 
 from __future__ import annotations
 
-import hashlib
 
 import numpy as np
 import pyarrow as pa
