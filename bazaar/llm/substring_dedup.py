@@ -5,14 +5,18 @@ hashing every window. Shorter anchors are hashed only at the positions of a
 difference cover: residues modulo a period such that, however two documents are
 shifted against each other, some position of any common window is a cover
 position in both. Anchors found in more than one document mark the stretches
-that may repeat, and only the windows around them are extended to their full
-length and compared.
-
-Steps: hash anchors; keep those that two documents share; hash the windows that
-hold a shared anchor; find each window's first document; cut the words. Groups
-are reduced to their first document with partial aggregates, and rows find that
-result by a join that adaptive execution splits, so a passage that a third of
-all documents share isn't gathered in one task.
+that may repeat, and only those are extended and compared.
+
+Extension has two steps. First each shared anchor is compared with its whole
+surroundings, the words of all windows that hold it. Where an earlier document
+has the same, all these windows repeat. Windows without such an anchor, at the
+edges of a copied stretch and in the first document of each group, are then
+compared one by one. A window's first document is always among those, as none of
+its surroundings stand in an earlier one.
+
+Groups are reduced to their first document with partial aggregates, and rows
+find that result by a join that adaptive execution splits, so a passage that a
+third of all documents share isn't gathered in one task.
 """
 
 from __future__ import annotations
@@ -23,8 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.words import SPACED, Words, window_hashes, words_of
-from bazaar.session import table_path, work_folder
+from bazaar.llm.words import SPACED, U64, Words, mix, span_hashes, window_hashes, words_of
+from bazaar.llm.store import stored
+from bazaar.session import table_path
 
 WINDOW = 50
 # Perfect difference sets: every residue modulo the period is the difference of
@@ -73,38 +78,65 @@ def _anchors(window: int):
     return run
 
 
+def _marked(batches):
+    """Blocks of documents with the positions that ``at`` lists for each."""
+    for batch in batches:
+        listed = batch.column("at")
+        for block in words_of(batch.column("text"), SPACED):
+            rows = range(block.first_row, block.first_row + block.documents)
+            yield batch, block, [listed[i].values.to_numpy().astype(np.int64) for i in rows]
+
+
+def _hashed(batch: pa.RecordBatch, block: Words, row: np.ndarray, at: np.ndarray, high: np.ndarray, low: np.ndarray):
+    doc, version = (batch.column(c).to_numpy()[block.first_row + row] for c in ("doc", "version"))
+    place = (version << 32) | (at - block.bounds[row])
+    return pa.RecordBatch.from_arrays(
+        [_signed(high), _signed(low), pa.array(doc), pa.array(place)], names=["high", "low", "doc", "place"]
+    )
+
+
+def _surroundings(window: int):
+    """(high, low, doc, place): 128-bit hashes of the words around shared anchors."""
+    period = _period(window)
+
+    def run(batches):
+        for batch, block, rows in _marked(batches):
+            row = np.repeat(np.arange(len(rows)), [len(a) for a in rows])
+            at = np.concatenate(rows) + block.bounds[row]
+            begin = np.maximum(at - period + 1, block.bounds[row])
+            end = np.minimum(at + window, block.bounds[row + 1])
+            # The same words around an anchor elsewhere in them are no match.
+            shift = mix((at - begin).astype(U64) + U64(1))
+            yield _hashed(batch, block, row, at, span_hashes(block.hashes, begin, end) ^ shift,
+                          span_hashes(block.hashes, begin, end, _SECOND_BASE) ^ shift)
+
+    return run
+
+
 def _windows(window: int):
-    """(high, low, doc, place): 128-bit hashes of the windows around shared anchors."""
+    """(high, low, doc, place): 128-bit hashes of the windows that hold a shared
+    anchor but none whose surroundings repeat (given as ~position)."""
     period = _period(window)
 
     def run(batches):
-        for batch in batches:
-            doc, version = (batch.column(c).to_numpy() for c in ("doc", "version"))
-            shared = batch.column("at")
-            for block in words_of(batch.column("text"), SPACED):
-                marks = np.zeros(len(block.starts) + 1, dtype=np.int64)
-                for i in range(block.documents):
-                    at = shared[block.first_row + i].values.to_numpy() + block.bounds[i]
-                    np.add.at(marks, np.maximum(at - period + 1, block.bounds[i]), 1)
-                    np.add.at(marks, at + 1, -1)
-                at = np.flatnonzero((np.cumsum(marks[:-1]) > 0) & (block.room() >= window))
-                row = block.document_of_word()[at]
-                place = (version[block.first_row + row] << 32) | (at - block.bounds[row])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        _signed(window_hashes(block.hashes, at, window)),
-                        _signed(window_hashes(block.hashes, at, window, _SECOND_BASE)),
-                        pa.array(doc[block.first_row + row]),
-                        pa.array(place),
-                    ],
-                    names=["high", "low", "doc", "place"],
-                )
+        for batch, block, rows in _marked(batches):
+            marks = np.zeros((2, len(block.starts) + 1), dtype=np.int64)
+            for i, at in enumerate(rows):
+                repeats = (at < 0).astype(np.int64)
+                at = np.where(at < 0, ~at, at) + block.bounds[i]
+                np.add.at(marks, (repeats, np.maximum(at - period + 1, block.bounds[i])), 1)
+                np.add.at(marks, (repeats, at + 1), -1)
+            shared, repeats = np.cumsum(marks[:, :-1], axis=1)
+            at = np.flatnonzero((shared > 0) & (repeats == 0) & (block.room() >= window))
+            yield _hashed(batch, block, block.document_of_word()[at], at, window_hashes(block.hashes, at, window),
+                          window_hashes(block.hashes, at, window, _SECOND_BASE))
 
     return run
 
 
 def _cut(window: int):
-    """Join the words outside repeated windows."""
+    """Join the words outside repeated windows and repeated surroundings (~position)."""
+    period = _period(window)
 
     def run(batches):
         for batch in batches:
@@ -115,9 +147,9 @@ def _cut(window: int):
                 words.append(len(found))
                 if at.is_valid and len(at):
                     edges = np.zeros(len(found) + 1, dtype=np.int64)
-                    begin = at.values.to_numpy()
-                    np.add.at(edges, begin, 1)
-                    np.add.at(edges, begin + window, -1)
+                    at = at.values.to_numpy()
+                    np.add.at(edges, np.where(at < 0, np.maximum(~at - period + 1, 0), at), 1)
+                    np.add.at(edges, np.minimum(np.where(at < 0, ~at, at) + window, len(found)), -1)
                     found = [found[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
                 removed.append(words[-1] - len(found))
                 kept.append(b" ".join(found).decode())
@@ -138,40 +170,44 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     input row. A NULL text has no words. NULL ids count as larger than all
     others. Rows that share a doc_id don't remove each other's words.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     # The version tells apart rows that share an id.
     rows = rows.select(
         "doc_id", "text", F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), F.hash("text").cast("long").alias("version")
     )
-    anchors = rows.select("doc", "version", "text").mapInArrow(_anchors(window), "anchor long, doc long, place long")
-    shared = (
-        anchors.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    )
+    texts = rows.drop("doc_id")
     version = F.shiftright("place", 32).alias("version")
-    at = F.col("place").bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("at")
-    spots = (
-        anchors.join(shared.select("anchor"), "anchor")
-        .groupBy("doc", version)
-        .agg(F.collect_list(at).alias("at"))
+    at = F.col("place").bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+
+    anchors = texts.mapInArrow(_anchors(window), "anchor long, doc long, place long")
+    shared = anchors.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    spots = stored(
+        anchors.join(shared.select("anchor"), "anchor").groupBy("doc", version).agg(F.collect_list(at).alias("at")),
+        "shared-anchors",
     )
-    folder = work_folder(spark, "repeated-windows")
-    rows.drop("doc_id").join(spots, ["doc", "version"]).mapInArrow(
-        _windows(window), "high long, low long, doc long, place long"
-    ).write.parquet(folder)
-    windows = spark.read.parquet(folder)
-    first = windows.groupBy("high", "low").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    repeats = (
-        windows.join(first.drop("last"), ["high", "low"])
-        .where("doc > first")
-        .groupBy("doc", version)
-        .agg(F.collect_set(at).alias("at"))
+
+    hashed = "high long, low long, doc long, place long"
+    around = stored(texts.join(spots, ["doc", "version"]).mapInArrow(_surroundings(window), hashed), "surroundings")
+    repeated = F.when(F.col("doc") > F.col("first"), F.bitwise_not(at)).otherwise(at)
+    spots = stored(
+        _with_first(around).groupBy("doc", version).agg(F.collect_list(repeated).alias("at")), "compared-anchors"
     )
+
+    windows = stored(texts.join(spots, ["doc", "version"]).mapInArrow(_windows(window), hashed), "windows")
+    single = _with_first(windows).where("doc > first").select("doc", version, at.alias("at"))
+    wide = spots.select("doc", "version", F.explode("at").alias("at")).where("at < 0")
+    repeats = single.union(wide).groupBy("doc", "version").agg(F.collect_set("at").alias("at"))
     return rows.join(repeats, ["doc", "version"], "left").select("doc_id", "text", "at").mapInArrow(
         _cut(window), "doc_id long, n_words long, n_removed long, kept_text string"
     )
 
 
+def _with_first(hashed: DataFrame) -> DataFrame:
+    """Add the smallest doc that holds the same words."""
+    first = hashed.groupBy("high", "low").agg(F.min("doc").alias("first"))
+    return hashed.join(first, ["high", "low"])
+
+
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Cut repeated passages from the ``documents`` table and digest what is left."""
     cut = remove_repeats(spark.read.parquet(table_path(folder, "documents")))
