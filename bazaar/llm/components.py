@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.session import reliable_checkpoint
+from bazaar.llm.store import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,10 +15,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nothing changes: every node links its larger neighbours, then its smaller
     ones, to the smallest node it knows. Each step keeps at most as many edges
     as before, and a hub's neighbourhood is only ever reduced to its minimum,
-    never gathered. Every round is checkpointed to shared storage.
+    never gathered. Every round is written to the shared work folder.
     """
-    edges = reliable_checkpoint(edges.where("a <> b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    edges = stored(edges.where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     total = None
     while True:
         both = edges.select("a", "b").union(edges.select(F.col("b"), F.col("a")))
@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where("a <> b")
             .distinct()
         )
-        edges = reliable_checkpoint(small)
+        edges = stored(small, "edges")
         # Unchanged edges have the same count and sum of hashes.
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == total:

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bazaar.session import reliable_checkpoint, table_path
+from bazaar.llm.store import stored
+from bazaar.session import table_path
 
 # Most times that a document may be taken.
 MAX_PASSES = 3
@@ -58,7 +59,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes:
 
 def _running_total(df: DataFrame, group: list[str], order: list[str], value: str, out: str) -> DataFrame:
     """Add the sum of ``value`` up to and including each row of its group."""
-    slices = reliable_checkpoint(df.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    slices = stored(df.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()), "slices")
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.groupBy("_slice", *group).agg(F.sum(value).alias("_sum")).select(
         F.col("_slice").alias("_s"), *[F.col(g).alias(f"_{g}") for g in group],
@@ -80,14 +81,15 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes: int =
     the size of all documents. Repeated rows queue as one entry and are taken
     together. A document without words is never taken.
     """
-    entries = reliable_checkpoint(
+    entries = stored(
         docs.select("source", "doc_id", F.xxhash64("text").alias("version"), word_count(F.col("text")).alias("size"))
         .groupBy(*_KEY)
         .agg(F.first("size").alias("size"), F.sum("size").alias("length"))
-        .withColumn("turn", F.xxhash64(F.lit(seed), "doc_id", "version"))
+        .withColumn("turn", F.xxhash64(F.lit(seed), "doc_id", "version")),
+        "queues",
     )
     sizes = entries.groupBy("source").agg(F.sum("length").alias("source_size"))
-    targets = reliable_checkpoint(source_targets(sizes, weights, passes)).withColumnRenamed("source", "_name")
+    targets = stored(source_targets(sizes, weights, passes), "targets").withColumnRenamed("source", "_name")
     queued = _running_total(entries, ["source"], ["turn", "doc_id", "version"], "length", "sent")
     queued = queued.join(targets, F.col("source").eqNullSafe(F.col("_name"))).drop("_name")
 

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from bazaar.llm.components import connected_components
 from bazaar.llm.words import ALNUM, U64, Words, mix, window_hashes, words_of
-from bazaar.session import reliable_checkpoint, table_path
+from bazaar.llm.store import stored
+from bazaar.session import table_path
 
 SHINGLE = 5
 THRESHOLD = 0.8
@@ -189,12 +190,13 @@ def similar_documents(
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc"), F.hash("text").alias("version"), F.col("text").cast("string").alias("text")
     )
-    signed = reliable_checkpoint(
+    signed = stored(
         rows.mapInArrow(
             _sign(shingle, TREES, depth), "doc long, version int, size long, high long, low long, prefixes array<long>"
-        )
+        ),
+        "signatures",
     )
-    classes = reliable_checkpoint(
+    classes = stored(
         signed.where("doc IS NOT NULL AND high IS NOT NULL")
         .groupBy("high", "low")
         .agg(
@@ -203,7 +205,8 @@ def similar_documents(
             F.first("size").alias("size"),
             F.first("prefixes").alias("prefixes"),
         )
-        .select("high", "low", F.col("least.doc").alias("cls"), "least.version", "copies", "size", "prefixes")
+        .select("high", "low", F.col("least.doc").alias("cls"), "least.version", "copies", "size", "prefixes"),
+        "classes",
     )
     nodes = classes.select("cls", F.posexplode("prefixes").alias("tree", "prefix"))
     shared = (
@@ -229,10 +232,11 @@ def similar_documents(
     )
     others = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     pair = F.transform(others, lambda o: F.shiftleft(F.least(o, "block"), 32) + F.greatest(o, "block"))
-    links = reliable_checkpoint(
+    links = stored(
         sets.select("family", "cls", "copies", "block", "shingles", F.explode(pair).alias("pair"))
         .groupBy("family", "pair")
-        .applyInArrow(_verify(threshold), "cls long, links long, root long")
+        .applyInArrow(_verify(threshold), "cls long, links long, root long"),
+        "links",
     )
     roots = connected_components(links.select(F.col("cls").alias("a"), F.col("root").alias("b")))
     per_class = (
