@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
+from bazaar.llm.store import map_batches
+
 
 def annotate(
     df: DataFrame,
@@ -39,4 +41,4 @@ def annotate(
             made = compute(batch.column(f"c{source}"))
             yield pa.RecordBatch.from_arrays([batch.column(f"c{i}") for i in kept] + list(made), names=names)
 
-    return read.mapInArrow(run, schema).toDF(*[df.columns[i] for i in kept], *added.names)
+    return map_batches(read, run, schema).toDF(*[df.columns[i] for i in kept], *added.names)

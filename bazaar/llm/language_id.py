@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.annotate import annotate
+from bazaar.llm.store import map_batches
 from bazaar.llm.words import U64, mix
 from bazaar.session import table_path
 
@@ -102,7 +103,7 @@ def train(labelled: DataFrame, max_texts: int = TRAINING_TEXTS) -> LanguageModel
     usable = labelled.select("text", F.col("lang").cast("string").alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     share = min(1.0, max_texts / max(usable.count(), 1))
     sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    counted = sample.mapInArrow(_count_grams, "lang string, cell int, n long")
+    counted = map_batches(sample, _count_grams, "lang string, cell int, n long")
     # At most BUCKETS rows a language.
     rows = counted.groupBy("lang", "cell").agg(F.sum("n").alias("n")).toArrow()
     if not rows.num_rows:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.annotate import annotate
+from bazaar.llm.store import map_batches
 from bazaar.session import table_path
 
 # About so many labelled pages are used for training at most.
@@ -119,7 +120,7 @@ def train(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> PageModel:
     labelled = pages.select("html").where(F.regexp_count("html", F.lit(r"(?i)<article\b")) == 1)
     share = min(1.0, max_pages / max(labelled.count(), 1))
     sample = labelled.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < share * 1_000_000)
-    counted = sample.mapInArrow(_count_parts, "kind string, name string, inside boolean, n long")
+    counted = map_batches(sample, _count_parts, "kind string, name string, inside boolean, n long")
     counts: dict[tuple, list[int]] = {}
     # Names of parts in a bounded sample of pages.
     for r in counted.groupBy("kind", "name", "inside").agg(F.sum("n").alias("n")).collect():

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from bazaar.llm.components import connected_components
 from bazaar.llm.words import ALNUM, U64, Words, mix, window_hashes, words_of
-from bazaar.llm.store import stored
+from bazaar.llm.store import map_batches, stored
 from bazaar.session import table_path
 
 SHINGLE = 5
@@ -191,8 +191,8 @@ def similar_documents(
         F.col("doc_id").cast("long").alias("doc"), F.hash("text").alias("version"), F.col("text").cast("string").alias("text")
     )
     signed = stored(
-        rows.mapInArrow(
-            _sign(shingle, TREES, depth), "doc long, version int, size long, high long, low long, prefixes array<long>"
+        map_batches(
+            rows, _sign(shingle, TREES, depth), "doc long, version int, size long, high long, low long, prefixes array<long>"
         ),
         "signatures",
     )
@@ -225,10 +225,10 @@ def similar_documents(
         F.col("cls").alias("doc"), "version", "cls", "copies", "family", "blocks",
         F.pmod(F.xxhash64("cls"), "blocks").alias("block"),
     )
-    sets = (
-        rows.join(placed, ["doc", "version"])
-        .select("text", "cls", "copies", "family", "blocks", "block")
-        .mapInArrow(_sets(shingle), "cls long, copies long, family long, blocks long, block long, shingles binary")
+    sets = map_batches(
+        rows.join(placed, ["doc", "version"]).select("text", "cls", "copies", "family", "blocks", "block"),
+        _sets(shingle),
+        "cls long, copies long, family long, blocks long, block long, shingles binary",
     )
     others = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     pair = F.transform(others, lambda o: F.shiftleft(F.least(o, "block"), 32) + F.greatest(o, "block"))

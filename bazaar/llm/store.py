@@ -1,12 +1,18 @@
-"""Intermediate tables in the shared work folder."""
+"""Intermediate tables in the shared work folder, and Arrow batches of bounded size."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from bazaar.session import work_folder
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Text sent to a Python task at once; a longer document is a batch of its own.
+BATCH_BYTES = 4 << 20
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -25,3 +31,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     finally:
         spark.conf.set(_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def map_batches(df: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow`` with batches limited by their bytes.
+
+    Spark limits batches by their rows, which bounds no memory when texts are
+    long. The limit is a setting of the session and stays in place, as the
+    result is computed later.
+    """
+    df.sparkSession.conf.set(_BATCH_BYTES, str(BATCH_BYTES))
+    return df.mapInArrow(function, schema)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.words import SPACED, U64, Words, mix, span_hashes, window_hashes, words_of
-from bazaar.llm.store import stored
+from bazaar.llm.store import map_batches, stored
 from bazaar.session import table_path
 
 WINDOW = 50
@@ -179,7 +179,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     version = F.shiftright("place", 32).alias("version")
     at = F.col("place").bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
 
-    anchors = texts.mapInArrow(_anchors(window), "anchor long, doc long, place long")
+    anchors = map_batches(texts, _anchors(window), "anchor long, doc long, place long")
     shared = anchors.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     spots = stored(
         anchors.join(shared.select("anchor"), "anchor").groupBy("doc", version).agg(F.collect_list(at).alias("at")),
@@ -187,18 +187,20 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
     hashed = "high long, low long, doc long, place long"
-    around = stored(texts.join(spots, ["doc", "version"]).mapInArrow(_surroundings(window), hashed), "surroundings")
+    around = stored(map_batches(texts.join(spots, ["doc", "version"]), _surroundings(window), hashed), "surroundings")
     repeated = F.when(F.col("doc") > F.col("first"), F.bitwise_not(at)).otherwise(at)
     spots = stored(
         _with_first(around).groupBy("doc", version).agg(F.collect_list(repeated).alias("at")), "compared-anchors"
     )
 
-    windows = stored(texts.join(spots, ["doc", "version"]).mapInArrow(_windows(window), hashed), "windows")
+    windows = stored(map_batches(texts.join(spots, ["doc", "version"]), _windows(window), hashed), "windows")
     single = _with_first(windows).where("doc > first").select("doc", version, at.alias("at"))
     wide = spots.select("doc", "version", F.explode("at").alias("at")).where("at < 0")
     repeats = single.union(wide).groupBy("doc", "version").agg(F.collect_set("at").alias("at"))
-    return rows.join(repeats, ["doc", "version"], "left").select("doc_id", "text", "at").mapInArrow(
-        _cut(window), "doc_id long, n_words long, n_removed long, kept_text string"
+    return map_batches(
+        rows.join(repeats, ["doc", "version"], "left").select("doc_id", "text", "at"),
+        _cut(window),
+        "doc_id long, n_words long, n_removed long, kept_text string",
     )
 
 

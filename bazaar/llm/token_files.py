@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from bazaar.llm.store import map_batches
 from bazaar.session import table_path, work_folder
 
 END_ID = 0
@@ -32,7 +33,7 @@ DICTIONARY_TEXTS = 2_000
 DICTIONARY_TEXT_CHARS = 10_000
 DICTIONARY_BYTES = 64 << 10
 # Words whose ids a task remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 LEVEL = 3
 
 BLOCK_FIELDS = """shard int, first_token long, n_tokens long, dictionary string, width int,
@@ -97,13 +98,11 @@ def encoder(definition: str) -> Encoder:
 
 def _train_dictionary(docs: DataFrame, definition: str) -> bytes:
     """A dictionary from a bounded sample of texts; empty if there are too few."""
-    sample = (
-        docs.where(F.length("text").between(1, DICTIONARY_TEXT_CHARS))
-        .select("text", F.xxhash64("doc_id", "text").alias("order"))
-        .orderBy("order")
-        .limit(DICTIONARY_TEXTS)
-    )
-    ids = encoder(definition).encode([r.text for r in sample.collect()])
+    order = F.xxhash64("doc_id")
+    # The ids are chosen first, so that no more texts than these move.
+    last = docs.select(order.alias("order")).orderBy("order").limit(DICTIONARY_TEXTS).agg(F.max("order")).first()[0]
+    sample = docs.where((order <= last) & F.length("text").between(1, DICTIONARY_TEXT_CHARS)).limit(DICTIONARY_TEXTS)
+    ids = encoder(definition).encode(sorted(r.text for r in sample.select("text").collect()))
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, ids).as_bytes()
     except zstandard.ZstdError:
@@ -185,8 +184,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         [(hashlib.sha256(dictionary).hexdigest(), bytearray(dictionary))], "name string, content binary"
     ).write.parquet(f"{folder}/dictionary")
     order = [F.col("doc_id"), F.xxhash64("text")]
-    rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        _write_blocks(definition, dictionary, end_id), BLOCK_FIELDS
+    map_batches(
+        rows.repartitionByRange(*order).sortWithinPartitions(*order),
+        _write_blocks(definition, dictionary, end_id),
+        BLOCK_FIELDS,
     ).write.parquet(f"{folder}/blocks")
 
 
@@ -221,7 +222,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     shards = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("n")).select(
         "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")
     )
-    docs = blocks.mapInArrow(_read_blocks(dictionaries), "shard int, doc_id long, start long, n_tokens long, ids binary")
+    docs = map_batches(blocks, _read_blocks(dictionaries), "shard int, doc_id long, start long, n_tokens long, ids binary")
     return docs.join(F.broadcast(shards), "shard").select(
         "doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids"
     )
