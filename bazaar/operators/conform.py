@@ -274,7 +274,7 @@ def parse_number(text: str | Column, kind: str = "decimal(24,4)") -> Column:
 
 def parse_money(text: str | Column) -> Column:
     """Rial amount of a cell, rounded to a whole number."""
-    return F.round(parse_number(text)).cast("long")
+    return F.round(parse_number(text)).try_cast("long")
 
 
 def normalize_status(status: str | Column) -> Column:
@@ -299,10 +299,10 @@ def total_price_rule(
     profit + unit_cost x quantity (profit + unit_cost without quantity)."""
     return (
         F.when(has_field(has_total), total)
-        .when(has_field(has_unit_price) & has_field(has_quantity), unit_price * quantity)
+        .when(has_field(has_unit_price) & has_field(has_quantity), F.try_multiply(unit_price, quantity))
         .when(has_field(has_unit_price), unit_price)
-        .when(has_field(has_profit) & has_field(has_unit_cost) & has_field(has_quantity), profit + unit_cost * quantity)
-        .when(has_field(has_profit) & has_field(has_unit_cost), profit + unit_cost)
+        .when(has_field(has_profit) & has_field(has_unit_cost) & has_field(has_quantity), F.try_add(profit, F.try_multiply(unit_cost, quantity)))
+        .when(has_field(has_profit) & has_field(has_unit_cost), F.try_add(profit, unit_cost))
     )
 
 
@@ -317,7 +317,7 @@ def unit_cost_rule(
         .when(has_field(has_unit_price), unit_price * F.lit(COST_SHARE_OF_PRICE))
         .when(
             has_field(has_total) & has_field(has_profit) & has_field(has_quantity),
-            F.try_divide((total - profit).cast("double"), quantity.cast("double")),
+            F.try_divide(F.try_subtract(total, profit).cast("double"), quantity.cast("double")),
         )
     )
 
@@ -391,12 +391,12 @@ def type_order_fields(conformed: DataFrame, status_fill: str | None = None, disc
         return F.array_contains(found, name)
 
     qty_text = parse_number("quantity")
-    quantity = F.when(has("quantity"), F.round(qty_text).cast("long")).otherwise(F.lit(1).cast("long"))
+    quantity = F.when(has("quantity"), F.round(qty_text).try_cast("long")).otherwise(F.lit(1).cast("long"))
     unit_price = parse_money("unit_price")
     profit = parse_money("profit")
     cost_text = parse_number("unit_cost").cast("double")
     total = total_price_rule(
-        parse_money("total_price"), unit_price, quantity, profit, F.round(cost_text).cast("long"),
+        parse_money("total_price"), unit_price, quantity, profit, F.round(cost_text).try_cast("long"),
         has("total_price"), has("unit_price"), F.lit(True), has("profit"), has("unit_cost"),
     ).cast("long")
     status = F.when(has("order_status"), normalize_status("order_status")).otherwise(F.lit(status_fill))
@@ -428,6 +428,8 @@ def type_order_fields(conformed: DataFrame, status_fill: str | None = None, disc
     return typed.withColumn("unit_cost", unit_cost).select(*INGEST_COLUMNS)
 
 
-def ingest_export_files(files: DataFrame, mode: str = "strict", status_fill: str | None = None) -> DataFrame:
+def ingest_export_files(
+    files: DataFrame, mode: str = "strict", status_fill: str | None = None, discount_scale: float = 1.0
+) -> DataFrame:
     """Every uploaded export as canonical, typed order lines (one row per record)."""
-    return type_order_fields(conform_orders(files, mode), status_fill=status_fill)
+    return type_order_fields(conform_orders(files, mode), status_fill=status_fill, discount_scale=discount_scale)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.expressions import CANCELLED, COMPLETED, PENDING, REFUNDED
 from bazaar.schema import LINE_KEY, ORDER_LINES
-from bazaar.session import for_partitioned_write, path_exists, reliable_checkpoint, rows_in_partitions
+from bazaar.sources.versions import VersionedTable, parts_of
 
 # Statuses a valid line may carry, compared as exact text.
 VALID_STATUSES = (COMPLETED, CANCELLED, REFUNDED, PENDING)
@@ -74,9 +74,10 @@ def split_valid_lines(order_lines: DataFrame, clean_path: str, quarantine_path:
     reason to ``quarantine_path`` (both Parquet, both new paths: existing data
     is never replaced); return failures per reason.
 
-    The checked rows are materialised once so both outputs come from one pass.
+    Rows are checked once for each output, which costs less than storing all of
+    them in between.
     """
-    checked = reliable_checkpoint(with_validation(order_lines))
+    checked = with_validation(order_lines)
     checked.where(F.col("reason").isNull()).drop("reason").write.parquet(clean_path)
     checked.where(F.col("reason").isNotNull()).write.parquet(quarantine_path)
     spark = order_lines.sparkSession
@@ -120,37 +121,31 @@ WHERE rn = 1
 """
 
 
-def upsert_current_lines(updates: DataFrame, table_path: str, partition_col: str = "order_date") -> None:
+# Order numbers kept together in one part of the current-lines table.
+ORDERS_PER_PART = 5_000_000
+
+
+def upsert_current_lines(updates: DataFrame, table_path: str, orders_per_part: int = ORDERS_PER_PART) -> None:
     """Merge a load of order lines into the current-lines table at ``table_path``.
 
-    The table is Parquet partitioned by ``partition_col``. Finding old versions
-    of the load's keys reads only the key and partition columns; then only
-    partitions that hold such a version or receive one of the load's rows are
-    read in full and rewritten, through dynamic partition overwrite; the rest
-    of the table is not touched. A row never replaces a newer version of its line, so applying
-    the same load again leaves the table unchanged, which makes a retried or
-    replayed load safe.
+    The table is partitioned by order_date within parts by order number. A line always belongs to the
+    same part, whatever a later load changes about it, so only the parts of the
+    load's orders are read and replaced. A row never replaces a newer version of
+    its line, so applying the same load again leaves the table unchanged.
     """
-    spark = updates.sparkSession
-    incoming = latest_versions(updates.select(*ORDER_LINES.fieldNames()))
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    if not path_exists(spark, table_path):
-        staged = for_partitioned_write(incoming, partition_col, *LINE_KEY)
-        staged.write.partitionBy(partition_col).parquet(table_path)
+    table = VersionedTable(updates.sparkSession, table_path, ORDER_LINES, ["order_date"])
+    part = F.floor(F.col("order_id") / orders_per_part)
+    updates = updates.select(*ORDER_LINES.fieldNames())
+    if not table.exists():
+        table.replace(latest_versions(updates), part)
         return
-    existing = spark.read.schema(ORDER_LINES).parquet(table_path)
-    keys = incoming.select(*LINE_KEY)
-    old_parts = existing.join(keys, list(LINE_KEY), "left_semi").select(partition_col)
-    touched = old_parts.unionByName(incoming.select(partition_col))
-    affected = rows_in_partitions(existing, touched, partition_col)
-    merged = latest_versions(affected.unionByName(incoming))
-    staged = reliable_checkpoint(for_partitioned_write(merged, partition_col, *LINE_KEY))
-    staged.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(table_path)
+    touched = parts_of(updates, part)
+    table.replace(latest_versions(table.read(touched).unionByName(updates)), part, touched)
 
 
 def read_current_lines(spark: SparkSession, table_path: str) -> DataFrame:
-    """Read the current-lines table back with the order-line column order."""
-    return spark.read.schema(ORDER_LINES).parquet(table_path).select(*ORDER_LINES.fieldNames())
+    """The rows of the current-lines table."""
+    return VersionedTable(spark, table_path, ORDER_LINES, ["order_date"]).read()
 
 
 # --- duplicates within a file ---------------------------------------------------

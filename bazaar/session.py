@@ -25,6 +25,7 @@ DEFAULT_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
 }
@@ -33,13 +34,17 @@ DEFAULT_CONF = {
 def build_session(
     master: str = "local[*]",
     app_name: str = "bazaar",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     extra_conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Create or reuse a session with the package defaults."""
+    """Create or reuse a session with the package defaults.
+
+    The number of shuffle partitions is the cluster's own setting unless given.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -100,60 +105,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-# Target size of one range slice (a task's share of a ranked or rewritten table).
+# Target size of one range slice (a task's share of a ranked table).
 SLICE_BYTES = 256 * 1024 * 1024
-MAX_SLICES = 100_000
 
 
 def slices_for(df: DataFrame) -> int:
-    """Number of range slices for ``df``: its estimated size over ``SLICE_BYTES``,
-    never fewer than the shuffle partitions nor more than ``MAX_SLICES``.
+    """Number of range slices for ``df``: its size over ``SLICE_BYTES``, but no
+    fewer than the shuffle partitions.
 
-    Plans without statistics (checkpointed data, micro-batches) report Spark's
-    default size, which means "unknown"; they get the shuffle partitions.
+    The size is the planner's estimate. Where the planner has none (checkpointed
+    data, micro-batches), the rows are counted.
     """
     conf = df.sparkSession.conf
     floor = int(conf.get("spark.sql.shuffle.partitions", "200"))
     unknown = int(conf.get("spark.sql.defaultSizeInBytes", str(2**63 - 1)))
-    try:
-        estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return floor
-    if estimate >= unknown:
-        return floor
-    return max(floor, min(MAX_SLICES, -(-estimate // SLICE_BYTES)))
-
-
-def for_partitioned_write(df: DataFrame, partition_col: str, *keys: str) -> DataFrame:
-    """Arrange rows for a write partitioned by ``partition_col``.
-
-    Range partitioning on the partition column and then the keys gives each
-    task a contiguous run of partition values, so every task writes few files,
-    and a partition value holding a large share of the rows is split across
-    several tasks by its keys instead of landing in one.
-    """
-    return df.repartitionByRange(slices_for(df), F.col(partition_col), *[F.col(k) for k in keys])
-
-
-# Most partition values a merge lists explicitly for partition pruning; a day
-# partitioning stays far below it (about 365 values a year).
-MAX_PRUNED_PARTITIONS = 20000
-
-
-def rows_in_partitions(table: DataFrame, values: DataFrame, partition_col: str) -> DataFrame:
-    """Rows of ``table`` whose ``partition_col`` is one of ``values`` (NULL included).
-
-    The distinct values are few (one per partition touched), checked against
-    ``MAX_PRUNED_PARTITIONS``, and written into the filter as literals, so the
-    scan reads only those partitions. Beyond the limit a semi join is used.
-    """
-    distinct = values.select(partition_col).distinct()
-    listed = distinct.limit(MAX_PRUNED_PARTITIONS + 1).collect()
-    if len(listed) > MAX_PRUNED_PARTITIONS:
-        return table.join(distinct, table[partition_col].eqNullSafe(distinct[partition_col]), "left_semi")
-    present = [r[0] for r in listed if r[0] is not None]
-    column = F.col(partition_col)
-    condition = column.isin(*present) if present else F.lit(False)
-    if len(present) < len(listed):
-        condition = condition | column.isNull()
-    return table.where(condition)
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size >= unknown:
+        size = df.count() * df._jdf.schema().defaultSize()
+    return max(floor, -(-size // SLICE_BYTES))

@@ -15,7 +15,7 @@ the work of one task by the size of the largest upload.
 
 from __future__ import annotations
 
-import csv
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -165,31 +165,51 @@ _PARSED = StructType(
 )
 
 
+# From inside a quoted cell to the quote that closes it; doubled quotes don't.
+_CLOSING_QUOTE = re.compile(r'[^"]*+(?:""[^"]*+)*+"')
+
+
+def _ends_in_quotes(line: str, quoted: bool, delimiter: str) -> bool:
+    """Whether a quoted cell is open at the end of ``line``; ``quoted`` says
+    whether one was at its beginning. Only a cell's first character opens it,
+    so inch marks and the like inside a cell are ordinary text."""
+    at = 0
+    while True:
+        if quoted:
+            end = _CLOSING_QUOTE.match(line, at)
+            if not end:
+                return True
+            at = end.end()
+        elif line.startswith('"', at):
+            quoted, at = True, at + 1
+            continue
+        quoted = False
+        at = line.find(delimiter, at) + 1
+        if not at:
+            return False
+
+
 def iter_records(text: str) -> Iterator[str]:
-    """Records of a delimited text: lines joined while a quote is open.
+    """Records of a delimited text: lines joined while a quoted cell is open.
 
     Records end at LF or CRLF outside double quotes; a CR before the LF is
-    dropped. Blank records are skipped.
+    dropped. Blank records are skipped. If a quote is never closed, the lines
+    from there on are records of their own.
     """
-    if text.startswith(BOM):
-        text = text[1:]
-    parts: list[str] = []
-    open_quote = False
-    for line in text.split("\n"):
-        parts.append(line)
-        if line.count('"') % 2:
-            open_quote = not open_quote
-        if not open_quote:
-            record = "\n".join(parts)
-            parts = []
-            if record.endswith("\r"):
-                record = record[:-1]
+    lines = text.removeprefix(BOM).split("\n")
+    delimiter = choose_delimiter(next((line for line in lines if line.strip()), ""))
+    first, quoted = 0, False
+    for i, line in enumerate(lines):
+        if quoted or '"' in line:
+            quoted = _ends_in_quotes(line.removesuffix("\r"), quoted, delimiter)
+            if quoted and i == len(lines) - 1:
+                yield from filter(str.strip, (part.removesuffix("\r") for part in lines[first:]))
+                return
+        if not quoted:
+            record = "\n".join(lines[first : i + 1]).removesuffix("\r")
+            first = i + 1
             if record.strip():
                 yield record
-    if parts:
-        record = "\n".join(parts)
-        if record.strip():
-            yield record
 
 
 def split_records(text: str) -> list[str]:
@@ -207,7 +227,16 @@ def split_cells(record: str, delimiter: str) -> list[str]:
     """Cells of one record; quoted cells lose their quotes, doubled quotes become one."""
     if '"' not in record:
         return record.split(delimiter)
-    return next(csv.reader([record], delimiter=delimiter, quotechar='"', doublequote=True, strict=False))
+    cells, at = [], 0
+    while at <= len(record):
+        text = ""
+        if record.startswith('"', at) and (end := _CLOSING_QUOTE.match(record, at + 1)):
+            text, at = record[at + 1 : end.end() - 1].replace('""', '"'), end.end()
+        stop = record.find(delimiter, at)
+        stop = len(record) if stop < 0 else stop
+        cells.append(text + record[at:stop])
+        at = stop + 1
+    return cells
 
 
 def parse_delimited(text: str | None) -> dict | None:

@@ -28,5 +28,5 @@ def read_export_folder(spark: SparkSession, path: str, recursive: bool = True) -
         F.xxhash64("path").alias("file_id"),
         name.alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
-        F.when(text, F.decode("content", "UTF-8")).alias("content"),
+        F.when(text, F.try_validate_utf8(F.col("content").cast("string"))).alias("content"),
     )

@@ -8,8 +8,10 @@ after each micro-batch in a way that makes replaying a batch harmless:
   replayed batch changes nothing.
 - Aggregates keep their running state in Spark's state store and emit, per
   micro-batch, the complete new values of the keys that changed ("update"
-  mode). Those rows replace the rows of the same key in the (small) result
-  table, so writing the same values twice is the same as writing them once.
+  mode). Those rows replace the rows of the same key in the result table, so
+  writing the same values twice is the same as writing them once.
+- Tables are versioned: a write that fails part way leaves the last complete
+  version in place, and the restarted job continues from it.
 
 Exact distinct order counts cannot be kept by a streaming aggregate directly.
 They are kept as one state row per (group, order) holding that order's sums,
@@ -21,6 +23,8 @@ distinct orders (a RocksDB state store is the setting for large tables).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
@@ -29,60 +33,51 @@ from bazaar.functions.expressions import CANCELLED, REFUNDED, is_completed, line
 from bazaar.operators.conform import ingest_export_files
 from bazaar.operators.quality import read_current_lines, upsert_current_lines
 from bazaar.schema import AD_SPEND, EXPORT_FILES, ORDER_LINES
-from bazaar.session import (
-    for_partitioned_write,
-    path_exists,
-    reliable_checkpoint,
-    rows_in_partitions,
-    table_path,
-    work_folder,
-)
+from bazaar.session import table_path, work_folder
 from bazaar.sources.exports import scan_export_files
 from bazaar.sources.tables import read_table
+from bazaar.sources.versions import VersionedTable, parts_of
 from bazaar.streaming.sources import read_stream, run_until_caught_up
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+# Parts of the per-order state, by a hash of the group.
+GROUP_PARTS = 64
+
+
+def _replace_rows(updates: DataFrame, path: str, schema: StructType, key: str) -> None:
+    """Replace the rows of a result table (one row per ``key``) by the batch's
+    complete new values; other rows stay. Doing it twice changes nothing."""
+    table = VersionedTable(updates.sparkSession, path, schema)
+    old = table.read()
+    kept = old.join(updates.select(F.col(key).alias("_key")), old[key].eqNullSafe(F.col("_key")), "left_anti")
+    table.replace(kept.unionByName(updates.select(*schema.fieldNames())), F.lit(0))
+
+
+def _merge_pairs(batch: DataFrame, path: str, schema: StructType, group: str) -> DataFrame:
+    """Upsert per-(group, order) state rows, the row from the latest batch wins;
+    return all pairs of the groups that the batch touched."""
+    table = VersionedTable(batch.sparkSession, path, schema)
+    part = F.pmod(F.xxhash64(group), F.lit(GROUP_PARTS))
+    touched = parts_of(batch, part)
+    candidates = table.read(touched).unionByName(batch.select(*schema.fieldNames()))
+    values = [c for c in schema.fieldNames() if c not in (group, "order_id", "batch_id")]
+    newest = candidates.groupBy(group, "order_id").agg(F.max(F.struct("batch_id", *values)).alias("_r"))
+    table.replace(newest.select(group, "order_id", "_r.*"), part, touched)
+    groups = batch.select(F.col(group).alias("_group")).distinct()
+    return table.read(touched).join(groups, F.col(group).eqNullSafe(F.col("_group")), "left_semi")
+
+
+def _applied_once(apply: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Keep the batch while ``apply`` uses it, so that its aggregate runs once."""
 
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            apply(batch, batch_id)
+        finally:
+            batch.unpersist()
 
-def _replace_rows(updates: DataFrame, path: str, key: str) -> None:
-    """Replace the rows of a small result table (one row per ``key``) by the
-    batch's complete new values; other rows stay. The merged table is
-    materialised before it overwrites the old one, and replacing a row with
-    the same values twice leaves the same table."""
-    spark = updates.sparkSession
-    if path_exists(spark, path):
-        old = spark.read.parquet(path)
-        kept = old.join(updates.select(key), old[key].eqNullSafe(updates[key]), "left_anti")
-        merged = kept.unionByName(updates.select(*old.columns))
-    else:
-        merged = updates
-    reliable_checkpoint(merged).coalesce(1).write.mode("overwrite").parquet(path)
-
-
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
-def _merge_pairs(batch: DataFrame, path: str, schema: StructType, keys: list[str], partition_col: str) -> None:
-    """Upsert per-(group, order) state rows; the row from the latest batch wins."""
-    spark = batch.sparkSession
-    values = [c for c in schema.fieldNames() if c not in keys]
-    if path_exists(spark, path):
-        existing = _read(spark, path, schema)
-        old = rows_in_partitions(existing, batch, partition_col)
-        candidates = old.unionByName(batch.select(*schema.fieldNames()))
-    else:
-        candidates = batch.select(*schema.fieldNames())
-    newest = candidates.groupBy(*keys).agg(F.max(F.struct("batch_id", *[c for c in values if c != "batch_id"])).alias("_r"))
-    merged = newest.select(*keys, "_r.*").select(*schema.fieldNames())
-    _overwrite_partitions(reliable_checkpoint(for_partitioned_write(merged, partition_col, *keys)), path, partition_col)
+    return run
 
 
 # --- current order lines ------------------------------------------------------------
@@ -134,17 +129,15 @@ def run_stream_daily_trend(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         update = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        _merge_pairs(update, pairs_path, _DAY_PAIRS, ["date", "order_id"], "date")
-        pairs = _read(batch.sparkSession, pairs_path, _DAY_PAIRS)
-        days = rows_in_partitions(pairs, update, "date")
+        days = _merge_pairs(update, pairs_path, _DAY_PAIRS, "date")
         totals = days.groupBy("date").agg(
             F.count("order_id").alias("orders"), F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit")
         )
-        _replace_rows(totals, result_path, "date")
+        _replace_rows(totals, result_path, DAILY_TREND, "date")
 
-    writer = per_order.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = per_order.writeStream.outputMode("update").foreachBatch(_applied_once(apply)).option("checkpointLocation", checkpoint)
     run_until_caught_up(writer)
-    return _read(spark, result_path, DAILY_TREND).orderBy(F.col("date").asc_nulls_last())
+    return VersionedTable(spark, result_path, DAILY_TREND).read().orderBy(F.col("date").asc_nulls_last())
 
 
 # --- cancellation rate per order day ------------------------------------------------
@@ -172,11 +165,11 @@ def run_stream_cancellation_rate(
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         rated = batch.withColumn("rate_pct", round_ratio("cancelled_lines", "lines", 1, 100))
-        _replace_rows(rated, result_path, "date")
+        _replace_rows(rated, result_path, CANCELLATION_RATE, "date")
 
-    writer = per_day.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = per_day.writeStream.outputMode("update").foreachBatch(_applied_once(apply)).option("checkpointLocation", checkpoint)
     run_until_caught_up(writer)
-    return _read(spark, result_path, CANCELLATION_RATE).orderBy("date")
+    return VersionedTable(spark, result_path, CANCELLATION_RATE).read().orderBy("date")
 
 
 STREAM_CANCELLATION_RATE_SQL = """
@@ -232,15 +225,12 @@ def run_stream_campaign_roas(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        first = not path_exists(session, result_path)
+        first = not VersionedTable(session, result_path, CAMPAIGN_ROAS).exists()
         update = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        _merge_pairs(update, pairs_path, _CAMPAIGN_PAIRS, ["campaign", "order_id"], "campaign")
-        pairs = _read(session, pairs_path, _CAMPAIGN_PAIRS)
+        pairs = _merge_pairs(update, pairs_path, _CAMPAIGN_PAIRS, "campaign")
         touched = update.select("campaign").distinct()
-        sales = (
-            rows_in_partitions(pairs, update, "campaign")
-            .groupBy("campaign")
-            .agg(F.sum("revenue").alias("_revenue"), F.count("order_id").alias("_purchases"))
+        sales = pairs.groupBy("campaign").agg(
+            F.sum("revenue").alias("_revenue"), F.count("order_id").alias("_purchases")
         )
         side = spend if first else spend.join(touched, "campaign", "left_semi")
         joined = sales.join(side, "campaign", "full_outer")
@@ -253,11 +243,11 @@ def run_stream_campaign_roas(
                 "roas"
             ),
         )
-        _replace_rows(rows, result_path, "campaign")
+        _replace_rows(rows, result_path, CAMPAIGN_ROAS, "campaign")
 
-    writer = per_order.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = per_order.writeStream.outputMode("update").foreachBatch(_applied_once(apply)).option("checkpointLocation", checkpoint)
     run_until_caught_up(writer)
-    return _read(spark, result_path, CAMPAIGN_ROAS).orderBy(
+    return VersionedTable(spark, result_path, CAMPAIGN_ROAS).read().orderBy(
         F.col("roas").desc_nulls_last(), F.col("campaign").asc_nulls_last()
     )
 
