@@ -29,6 +29,24 @@ def is_completed(status: str | Column = "order_status") -> Column:
     return col(status) == F.lit(COMPLETED)
 
 
+def fill_missing_columns(order_lines: DataFrame) -> DataFrame:
+    """Order lines with stand-ins for the optional columns that they lack.
+
+    Without a status every line counts as completed, without cost or quantity
+    the revenue is the profit, and without customers or categories there are
+    none. Lines that have all columns are returned as they are.
+    """
+    missing = {"order_status", "unit_cost", "quantity", "customer_phone", "category"} - set(order_lines.columns)
+    stand_ins = {c: F.lit(None).cast("string") for c in missing & {"customer_phone", "category"}}
+    if "order_status" in missing:
+        stand_ins["order_status"] = F.lit(COMPLETED)
+    if missing & {"unit_cost", "quantity"}:
+        stand_ins["unit_cost"] = F.lit(0).cast("long")
+    if "quantity" in missing:
+        stand_ins["quantity"] = F.lit(0).cast("long")
+    return order_lines.withColumns(stand_ins) if stand_ins else order_lines
+
+
 def line_profit(
     total_price: str | Column = "total_price",
     unit_cost: str | Column = "unit_cost",

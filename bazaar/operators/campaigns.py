@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.functions.expressions import is_completed, line_profit, round_ratio
+from bazaar.functions.expressions import fill_missing_columns, is_completed, line_profit, round_ratio
 
 
 def _roas(revenue: str, spend: str):
@@ -24,6 +24,7 @@ def campaign_roas(order_lines: DataFrame, ad_spend: DataFrame) -> DataFrame:
     default to 0, while roas uses the values before defaulting, so it is NULL
     when spend is missing, not positive, or the campaign has no revenue.
     """
+    order_lines = fill_missing_columns(order_lines)
     sales = (
         order_lines.where(is_completed())
         .groupBy(F.col("utm_campaign").alias("campaign"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaar.functions.expressions import CANCELLED, COMPLETED, REFUNDED, is_completed, round_ratio
+from bazaar.functions.expressions import CANCELLED, COMPLETED, REFUNDED, fill_missing_columns, is_completed, round_ratio
 
 # Funnel stages in order, with the traffic column each one sums.
 TRAFFIC_STAGES = [
@@ -28,6 +28,7 @@ def traffic_totals(traffic: DataFrame) -> DataFrame:
 
 
 def _purchases(order_lines: DataFrame, completed_only: bool) -> DataFrame:
+    order_lines = fill_missing_columns(order_lines)
     lines = order_lines.where(is_completed()) if completed_only else order_lines
     return lines.agg(F.count_distinct("order_id").alias("purchases"))
 

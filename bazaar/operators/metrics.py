@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.functions.expressions import CANCELLED, discount_band, is_completed, line_profit, round_ratio
+from bazaar.functions.expressions import (
+    CANCELLED,
+    discount_band,
+    fill_missing_columns,
+    is_completed,
+    line_profit,
+    round_ratio,
+)
 
 
 def kpi_summary(order_lines: DataFrame) -> DataFrame:
@@ -21,6 +28,7 @@ def kpi_summary(order_lines: DataFrame) -> DataFrame:
     values; avg_order_value is the mean line value; revenue_per_order is NULL
     without orders. Both means are rounded half away from zero.
     """
+    order_lines = fill_missing_columns(order_lines)
     done = order_lines.where(is_completed()).select(
         "order_id", "customer_phone", "total_price", line_profit().alias("profit")
     )
@@ -69,6 +77,7 @@ def kpi_cards(order_lines: DataFrame) -> DataFrame:
     its completed revenue and profit), so every distinct count becomes a plain
     count and the line table is shuffled once.
     """
+    order_lines = fill_missing_columns(order_lines)
     lines = order_lines.select(
         "order_id",
         F.coalesce(is_completed(), F.lit(False)).alias("_done"),
@@ -159,6 +168,7 @@ def discount_impact(order_lines: DataFrame) -> DataFrame:
 
     An order with lines in two bands counts in both. Largest profit first.
     """
+    order_lines = fill_missing_columns(order_lines)
     done = order_lines.where(is_completed())
     out = done.groupBy(discount_band().alias("discount_range")).agg(
         F.count_distinct("order_id").alias("orders"),
@@ -181,6 +191,7 @@ GROUP BY 1 ORDER BY profit DESC NULLS LAST, discount_range
 
 def line_profits(order_lines: DataFrame) -> DataFrame:
     """Each line's profit (revenue minus cost of goods), keyed by line and load time."""
+    order_lines = fill_missing_columns(order_lines)
     return order_lines.select("order_id", "line_no", "ingested_at", line_profit().alias("profit"))
 
 

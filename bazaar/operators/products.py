@@ -7,13 +7,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaar.functions.expressions import is_completed, line_profit, round_ratio
+from bazaar.functions.expressions import fill_missing_columns, is_completed, line_profit, round_ratio
 from bazaar.functions.ranking import cumulative_at_or_above
 
 
 def product_profit(order_lines: DataFrame) -> DataFrame:
     """Per (category, product_name) over completed lines: quantity, revenue,
     profit and distinct orders. NULL names and categories form their own groups."""
+    order_lines = fill_missing_columns(order_lines)
     done = order_lines.where(is_completed())
     return done.groupBy("category", "product_name").agg(
         F.sum("quantity").alias("total_qty"),
@@ -95,6 +96,7 @@ TOP_PRODUCTS_BY_PROFIT_SQL = (
 
 def product_revenue_profit(order_lines: DataFrame) -> DataFrame:
     """Revenue, profit and completed line count per product (scatter data)."""
+    order_lines = fill_missing_columns(order_lines)
     done = order_lines.where(is_completed())
     out = done.groupBy("product_name").agg(
         F.sum("total_price").alias("total_revenue"),
@@ -115,6 +117,7 @@ GROUP BY 1 ORDER BY total_profit DESC NULLS LAST, product_name NULLS LAST
 
 def product_revenue(order_lines: DataFrame) -> DataFrame:
     """Revenue and completed line count per product (treemap data)."""
+    order_lines = fill_missing_columns(order_lines)
     done = order_lines.where(is_completed())
     out = done.groupBy("product_name").agg(
         F.sum("total_price").alias("revenue"),

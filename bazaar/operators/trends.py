@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.functions.expressions import is_completed, line_profit, week_start, with_persian_month
+from bazaar.functions.expressions import fill_missing_columns, is_completed, line_profit, week_start, with_persian_month
 
 
 def _period_totals(order_lines: DataFrame, keys: list[Column]) -> DataFrame:
+    order_lines = fill_missing_columns(order_lines)
     done = order_lines.where(is_completed())
     return done.groupBy(*keys).agg(
         F.count_distinct("order_id").alias("orders"),

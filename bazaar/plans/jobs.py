@@ -8,6 +8,8 @@ DataFrame. These are the entry points a scheduler or notebook calls.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import (
@@ -29,6 +31,8 @@ from bazaar.operators.filters import filtered_kpi_summary as _filtered_kpi_summa
 from bazaar.session import work_folder
 from bazaar.sources import exports, tables, workbooks
 
+LOG = logging.getLogger(__name__)
+
 
 def _orders(spark: SparkSession, folder: str) -> DataFrame:
     return tables.order_lines(spark, folder)
@@ -215,8 +219,9 @@ def filtered_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_bundle(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the bundle under fixed schemas and report what was loaded."""
-    return tables.bundle_profile(tables.load_bundle(spark, folder, cache=False))
+    """Load the bundle under fixed schemas, keep its order lines cached for the
+    analyses that follow, and report what was loaded."""
+    return tables.bundle_profile(tables.load_bundle(spark, folder))
 
 
 # --- quality ------------------------------------------------------------------
@@ -227,6 +232,8 @@ def validate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return the quarantined rows with the rule each failed."""
     target = work_folder(spark, "validated-order-lines")
     result = quality.split_valid_lines(_orders(spark, folder), f"{target}/clean", f"{target}/quarantine")
+    for row in result.counts.orderBy("reason").collect():
+        LOG.info("order_lines: %d rows failed %s", row["rows"], row["reason"])
     quarantined = spark.read.parquet(result.quarantine_path)
     return quarantined.select("order_id", "line_no", "ingested_at", "reason")
 
@@ -243,7 +250,8 @@ def dedupe_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the deduplicated lines under the shared work folder and report,
     per source file, the rows in, rows kept and rows removed."""
     lines = _orders(spark, folder)
-    quality.write_deduplicated(lines, f"{work_folder(spark, 'deduplicated-order-lines')}/lines")
+    removed = quality.write_deduplicated(lines, f"{work_folder(spark, 'deduplicated-order-lines')}/lines").first()[0]
+    LOG.info("order_lines: %d duplicate rows removed", removed)
     return quality.dedupe_report(lines)
 
 
@@ -278,7 +286,10 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    return exports.scan_export_files(_files(spark, folder))
+    """Classify every upload and log those that can't be used."""
+    scanned = exports.scan_export_files(_files(spark, folder))
+    exports.log_unusable(scanned)
+    return scanned
 
 
 def trim_headers(spark: SparkSession, folder: str) -> DataFrame:

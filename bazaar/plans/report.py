@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+from bazaar.functions.expressions import fill_missing_columns
 from bazaar.operators import campaigns, customers, funnel, metrics, products, trends
 from bazaar.operators.filters import Bundle
 from bazaar.session import checkpoint_root, work_folder
@@ -92,7 +93,7 @@ SUMMARY_SCHEMA = StructType(
 
 
 def _skip_reason(analysis: Analysis, bundle: Bundle, has_traffic: bool, has_spend: bool) -> str | None:
-    missing = [c for c in analysis.columns if c not in bundle.order_lines.columns]
+    missing = [c for c in analysis.columns if c not in fill_missing_columns(bundle.order_lines).columns]
     if missing:
         return "missing columns: " + ", ".join(missing)
     if analysis.needs_traffic and not has_traffic:

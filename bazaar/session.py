@@ -113,13 +113,11 @@ def slices_for(df: DataFrame) -> int:
     """Number of range slices for ``df``: its size over ``SLICE_BYTES``, but no
     fewer than the shuffle partitions.
 
-    The size is the planner's estimate. Where the planner has none (checkpointed
-    data, micro-batches), the rows are counted.
+    The planner's estimate is an upper bound, often far too high after a join or
+    without statistics. Where it asks for more slices, the rows are counted.
     """
-    conf = df.sparkSession.conf
-    floor = int(conf.get("spark.sql.shuffle.partitions", "200"))
-    unknown = int(conf.get("spark.sql.defaultSizeInBytes", str(2**63 - 1)))
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size >= unknown:
-        size = df.count() * df._jdf.schema().defaultSize()
-    return max(floor, -(-size // SLICE_BYTES))
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if estimate <= floor * SLICE_BYTES:
+        return floor
+    return max(floor, -(-df.count() * df._jdf.schema().defaultSize() // SLICE_BYTES))

@@ -15,14 +15,17 @@ the work of one task by the size of the largest upload.
 
 from __future__ import annotations
 
+import logging
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+LOG = logging.getLogger(__name__)
+
 # Extensions the loader accepts, and those it reads as delimited text.
 SUPPORTED_EXTENSIONS = ("csv", "txt", "xlsx", "xls")
 TEXT_EXTENSIONS = ("csv", "txt")
@@ -114,6 +117,12 @@ def scan_export_files(files: DataFrame) -> DataFrame:
     )
 
 
+def log_unusable(scanned: DataFrame) -> None:
+    """Log how many classified exports are skipped, by reason."""
+    for row in scanned.where("status <> 'ok'").groupBy("status").count().orderBy("status").collect():
+        LOG.warning("%d export files skipped: %s", row["count"], row["status"])
+
+
 def readable_text_files(files: DataFrame) -> DataFrame:
     """Exports with text content and a csv or txt extension."""
     return files.where(F.col("content").isNotNull() & extension("file_name").isin(*TEXT_EXTENSIONS))
@@ -254,7 +263,13 @@ def parse_delimited(text: str | None) -> dict | None:
     }
 
 
-@F.pandas_udf(_PARSED)
+def _parsed_once(parse: Callable) -> Callable:
+    """A column function that runs once a file: a filter on its result isn't
+    moved below it, which would parse every file a second time."""
+    return F.pandas_udf(parse, _PARSED).asNondeterministic()
+
+
+@_parsed_once
 def _parse_contents(contents: pd.Series) -> pd.DataFrame:
     parsed = [parse_delimited(text) for text in contents]
     return pd.DataFrame(
@@ -277,7 +292,7 @@ def parse_header(text: str | None) -> dict | None:
     return {"delimiter": delimiter, "header": split_cells(first, delimiter), "records": None}
 
 
-@F.pandas_udf(_PARSED)
+@_parsed_once
 def _parse_headers(contents: pd.Series) -> pd.DataFrame:
     parsed = [parse_header(text) for text in contents]
     return pd.DataFrame(

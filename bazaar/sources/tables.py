@@ -35,13 +35,13 @@ def check_schema(found: StructType, declared: StructType, table: str) -> None:
 def read_table(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` under its declared schema.
 
-    The files are listed once: the schema found in them is checked against the
-    declared one, then the declared columns are selected in declared order.
+    The schema found in the files is checked first, as reading under another one
+    would turn a missing column into NULLs.
     """
     declared = schema or TABLES[name]
-    table = spark.read.parquet(table_path(folder, name))
-    check_schema(table.schema, declared, name)
-    return table.select(*declared.fieldNames())
+    path = table_path(folder, name)
+    check_schema(spark.read.parquet(path).schema, declared, name)
+    return spark.read.schema(declared).parquet(path)
 
 
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:

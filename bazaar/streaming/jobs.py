@@ -34,7 +34,7 @@ from bazaar.operators.conform import ingest_export_files
 from bazaar.operators.quality import read_current_lines, upsert_current_lines
 from bazaar.schema import AD_SPEND, EXPORT_FILES, ORDER_LINES
 from bazaar.session import table_path, work_folder
-from bazaar.sources.exports import scan_export_files
+from bazaar.sources.exports import log_unusable, scan_export_files
 from bazaar.sources.tables import read_table
 from bazaar.sources.versions import VersionedTable, parts_of
 from bazaar.streaming.sources import read_stream, run_until_caught_up
@@ -268,7 +268,9 @@ def run_stream_scan_export_files(
         .option("checkpointLocation", checkpoint)
     )
     run_until_caught_up(writer)
-    return spark.read.parquet(output)
+    scanned = spark.read.parquet(output)
+    log_unusable(scanned)
+    return scanned
 
 
 def run_stream_ingest_export_files(
