@@ -33,7 +33,7 @@ DICTIONARY_TEXTS = 2_000
 DICTIONARY_TEXT_CHARS = 10_000
 DICTIONARY_BYTES = 64 << 10
 # Words whose ids a task remembers.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 600_000
 LEVEL = 3
 
 BLOCK_FIELDS = """shard int, first_token long, n_tokens long, dictionary string, width int,
