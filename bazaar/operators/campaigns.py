@@ -7,7 +7,7 @@ compare as exact text, so a name in another case is another campaign.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions.expressions import fill_missing_columns, is_completed, line_profit, round_ratio
@@ -121,3 +121,49 @@ j AS (SELECT coalesce(p.campaign, a.campaign) AS campaign, CAST(coalesce(profit,
       FROM p FULL OUTER JOIN a ON p.campaign = a.campaign)
 SELECT campaign, profit, spend, profit - spend AS net FROM j WHERE profit - spend < 0 ORDER BY net, campaign
 """
+
+
+def _name(column: str) -> Column:
+    """A campaign or source name without surrounding spaces and case; blank is NULL."""
+    return F.nullif(F.lower(F.trim(column)), F.lit(""))
+
+
+def source_roas(order_lines: DataFrame, ad_spend: DataFrame) -> DataFrame:
+    """Completed revenue against advertising spend per traffic source.
+
+    Spend is recorded per campaign. It goes to the source that most order lines
+    of the campaign name, or to the NULL row if none does, so no spend is lost.
+    """
+    named = order_lines.select(_name("utm_campaign").alias("campaign"), _name("utm_source").alias("utm_source"))
+    counted = named.where("campaign IS NOT NULL AND utm_source IS NOT NULL").groupBy("campaign", "utm_source").count()
+    source = counted.groupBy("campaign").agg(F.min(F.struct(-F.col("count"), "utm_source"))["utm_source"].alias("utm_source"))
+    spend = ad_spend.groupBy(_name("campaign").alias("campaign")).agg(F.sum("spend").alias("spend")).join(source, "campaign", "left")
+    sales = (
+        order_lines.where(is_completed())
+        .groupBy(_name("utm_source").alias("utm_source"))
+        .agg(F.sum("total_price").alias("revenue"), F.count_distinct("order_id").alias("purchases"))
+    )
+    totals = sales.unionByName(spend.select("utm_source", "spend"), allowMissingColumns=True).groupBy("utm_source").agg(
+        *[F.sum(c).alias(c) for c in ("revenue", "spend", "purchases")]
+    )
+    return totals.select(
+        "utm_source",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("revenue", "spend", "purchases")],
+        F.when(F.col("utm_source").isNotNull(), _roas("revenue", "spend")).alias("roas"),
+    )
+
+
+SOURCE_ROAS_SQL = """
+WITH l AS (SELECT *, nullif(lower(trim(utm_campaign)), '') AS c, nullif(lower(trim(utm_source)), '') AS s FROM order_lines),
+n AS (SELECT c, s, row_number() OVER (PARTITION BY c ORDER BY count(*) DESC, s) AS place
+      FROM l WHERE c IS NOT NULL AND s IS NOT NULL GROUP BY c, s),
+sp AS (SELECT n.s, sum(a.spend) AS spend
+       FROM ad_spend a LEFT JOIN n ON n.c = lower(trim(a.campaign)) AND n.place = 1 GROUP BY 1),
+sa AS (SELECT s, sum(total_price) AS revenue, count(DISTINCT order_id) AS purchases
+       FROM l WHERE order_status = 'completed' GROUP BY 1)
+SELECT coalesce(sa.s, sp.s) AS utm_source, CAST(coalesce(revenue, 0) AS BIGINT) AS revenue,
+       CAST(coalesce(spend, 0) AS BIGINT) AS spend, coalesce(purchases, 0) AS purchases,
+       CASE WHEN spend > 0 AND coalesce(sa.s, sp.s) IS NOT NULL
+            THEN ((200 * CAST(revenue AS HUGEINT) + CAST(spend AS HUGEINT)) // (2 * CAST(spend AS HUGEINT))) / 100.0 END AS roas
+FROM sa FULL JOIN sp ON sa.s IS NOT DISTINCT FROM sp.s
+"""

@@ -266,8 +266,14 @@ def conform_for_merge(files: DataFrame, mode: str = "strict") -> DataFrame:
 
 
 def parse_number(text: str | Column, kind: str = "decimal(24,4)") -> Column:
-    """Numeric value of a cell: Persian digits, thousands separators and spaces allowed."""
-    clean = F.regexp_replace(ascii_digits(text), r"[,\s٬]", "")
+    """Numeric value of a cell: Persian digits, thousands separators and spaces allowed.
+
+    A comma separates thousands unless one or two digits end the number after
+    it: ``12,50`` and ``1.234,50`` have decimals, ``12,500`` has none.
+    """
+    clean = F.regexp_replace(ascii_digits(text), r"\s", "")
+    with_decimals = clean.rlike(r"^[+-]?(\d+|\d{1,3}(\.\d{3})+),\d{1,2}$")
+    clean = F.when(with_decimals, F.translate(clean, ",.", "٫")).otherwise(F.translate(clean, ",٬", ""))
     clean = F.regexp_replace(clean, "٫", ".")
     return clean.try_cast(kind)
 

@@ -190,3 +190,43 @@ SELECT product_name, category, launched_on FROM product_catalog c
 WHERE NOT EXISTS (SELECT 1 FROM order_lines o
                   WHERE o.order_status = 'completed' AND o.product_name = c.product_name)
 """
+
+
+def bought_together(order_lines: DataFrame) -> DataFrame:
+    """Pairs of products in the same completed order, with how much more often
+    they meet than by chance (lift).
+
+    Every pair counts, however rare. An order holds a product or doesn't, so
+    quantities and repeated lines make no difference.
+    """
+    items = order_lines.where(is_completed() & F.col("product_name").isNotNull() & F.col("order_id").isNotNull()).select(
+        "order_id", "product_name").distinct()
+    others = items.withColumnRenamed("product_name", "product_b")
+    pairs = (
+        items.withColumnRenamed("product_name", "product_a")
+        .join(others, "order_id")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    per_product = items.groupBy("product_name").agg(F.count(F.lit(1)).alias("_orders"))
+    for side in ("a", "b"):
+        pairs = pairs.join(per_product.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+    total = items.agg(F.count_distinct("order_id").alias("_all"))
+    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return pairs.crossJoin(F.broadcast(total)).select(
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+        (F.col("orders_together").cast("double") * F.col("_all") / by_chance).alias("lift"),
+    )
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH i AS (SELECT DISTINCT order_id, product_name AS p FROM order_lines
+           WHERE order_status = 'completed' AND product_name IS NOT NULL AND order_id IS NOT NULL),
+n AS (SELECT p, count(*) AS orders FROM i GROUP BY p)
+SELECT a.p AS product_a, b.p AS product_b, count(*) AS orders_together, any_value(na.orders) AS orders_a,
+       any_value(nb.orders) AS orders_b,
+       CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM i) / (any_value(na.orders) * any_value(nb.orders)) AS lift
+FROM i a JOIN i b ON a.order_id = b.order_id AND a.p < b.p JOIN n na ON na.p = a.p JOIN n nb ON nb.p = b.p
+GROUP BY 1, 2
+"""

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions.expressions import CANCELLED, COMPLETED, PENDING, REFUNDED
@@ -220,3 +220,38 @@ SELECT CAST(ingested_at AS DATE) AS load_day, count(*) AS rows,
        CAST(max(date_diff('day', order_date, CAST(ingested_at AS DATE))) AS INTEGER) AS max_delay_days
 FROM order_lines GROUP BY 1 ORDER BY 1
 """
+
+
+def order_status_history(order_lines: DataFrame) -> DataFrame:
+    """The periods in which each order line had one status, across repeated loads.
+
+    A period lasts from the load that brought the status to the load that
+    changed it. Of rows of one load time, the greatest source file counts, then
+    the greatest status. NULL is a status of its own.
+    """
+    line = list(LINE_KEY)
+    # Placed by line once: grouping and both windows keep that partitioning.
+    versions = order_lines.repartition(*line).groupBy(*line, "ingested_at").agg(
+        F.max(F.struct("source_file", "order_status"))["order_status"].alias("order_status")
+    )
+    loads = Window.partitionBy(*line).orderBy("ingested_at")
+    changes = versions.select(
+        "*", F.lag("order_status").over(loads).alias("previous_status"), F.row_number().over(loads).alias("_number")
+    ).where((F.col("_number") == 1) | ~F.col("order_status").eqNullSafe(F.col("previous_status")))
+    return changes.select(
+        *line, F.col("ingested_at").alias("valid_from"), F.lead("ingested_at").over(loads).alias("valid_to"),
+        "order_status", "previous_status",
+    )
+
+
+ORDER_STATUS_HISTORY_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY order_id, line_no, ingested_at
+                                        ORDER BY source_file DESC NULLS LAST, order_status DESC NULLS LAST) AS place
+           FROM order_lines),
+v AS (SELECT *, lag(order_status) OVER w AS previous_status, row_number() OVER w AS number
+      FROM r WHERE place = 1 WINDOW w AS (PARTITION BY order_id, line_no ORDER BY ingested_at))
+SELECT order_id, line_no, ingested_at AS valid_from,
+       lead(ingested_at) OVER (PARTITION BY order_id, line_no ORDER BY ingested_at) AS valid_to,
+       order_status, previous_status
+FROM v WHERE number = 1 OR order_status IS DISTINCT FROM previous_status
+"""

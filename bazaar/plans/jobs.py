@@ -124,6 +124,10 @@ def unsold_products(spark: SparkSession, folder: str) -> DataFrame:
     return products.unsold_products(catalog, _orders(spark, folder))
 
 
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return products.bought_together(_orders(spark, folder))
+
+
 # --- customers ----------------------------------------------------------------
 
 
@@ -147,6 +151,10 @@ def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_cohorts(_orders(spark, folder))
 
 
+def unify_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.unify_customers(_orders(spark, folder))
+
+
 # --- funnels and campaigns ------------------------------------------------------
 
 
@@ -182,6 +190,10 @@ def unprofitable_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     return campaigns.unprofitable_campaigns(_orders(spark, folder), _spend(spark, folder))
 
 
+def source_roas(spark: SparkSession, folder: str) -> DataFrame:
+    return campaigns.source_roas(_orders(spark, folder), _spend(spark, folder))
+
+
 # --- alerts -------------------------------------------------------------------
 
 
@@ -259,6 +271,10 @@ def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_arrivals_report(_orders(spark, folder))
 
 
+def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.order_status_history(_orders(spark, folder))
+
+
 # --- approximate ----------------------------------------------------------------
 
 

@@ -73,3 +73,10 @@ def test_a_failed_write_leaves_the_last_version(spark, tmp_path):
     assert sorted(table.read().collect(), key=str) == sorted(rows.collect(), key=str)
     table.replace(rows.where("n = 3").withColumn("n", F.lit(4).cast("long")), F.lit(0), [0])
     assert sorted(r.n for r in table.read().collect()) == [1, 3, 4]
+
+
+def test_commas_before_one_or_two_last_digits_are_decimal_marks(spark):
+    texts = {"12,50": 12.5, "1.234,5": 1234.5, "12,500": 12500, "1,234,567.5": 1234567.5, "۱۲٫۵": 12.5, "-3,25": -3.25, "a,5": None}
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = table.select("text", conform.parse_number("text").cast("double")).collect()
+    assert dict(map(tuple, found)) == texts
