@@ -25,6 +25,7 @@ from bazaar.operators import (
     products,
     quality,
     trends,
+    uploads,
 )
 from bazaar.operators.filters import DEFAULT_SLICE, SOURCE_SLICE, Bundle, bundle_summary, filter_bundle
 from bazaar.operators.filters import filtered_kpi_summary as _filtered_kpi_summary
@@ -353,6 +354,22 @@ def append_uploaded_orders(spark: SparkSession, folder: str) -> DataFrame:
     return merge.append_uploaded_orders(_files(spark, folder))
 
 
+def _vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.read_table(spark, folder, "header_vocabulary")
+
+
+def export_mapping_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.export_mapping_conflicts(_files(spark, folder), _vocabulary(spark, folder))
+
+
+def upload_kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.upload_kpi_cards(_files(spark, folder), _vocabulary(spark, folder))
+
+
+def merged_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.merged_daily_sales(_files(spark, folder), _vocabulary(spark, folder))
+
+
 # --- learned models ---------------------------------------------------------------
 
 

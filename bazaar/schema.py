@@ -7,6 +7,7 @@ zone (``timestamp_ntz``).
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     DateType,
     DoubleType,
     IntegerType,
@@ -79,12 +80,21 @@ EXPORT_FILES = StructType(
     ]
 )
 
+HEADER_VOCABULARY = StructType(
+    [
+        StructField("field", StringType()),
+        StructField("position", IntegerType()),
+        StructField("aliases", ArrayType(StringType())),
+    ]
+)
+
 TABLES = {
     "order_lines": ORDER_LINES,
     "campaign_traffic": CAMPAIGN_TRAFFIC,
     "ad_spend": AD_SPEND,
     "product_catalog": PRODUCT_CATALOG,
     "export_files": EXPORT_FILES,
+    "header_vocabulary": HEADER_VOCABULARY,
 }
 
 # Key of one order line; the newest load of a key is the current version.
