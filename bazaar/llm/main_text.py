@@ -4,7 +4,8 @@ A page is a sequence of words and tags. Words score by the part of the page that
 holds them and tags score against, both by weights learned from labelled pages:
 those that mark their article with an ``<article>`` element. One linear scan
 finds the contiguous stretch with the highest sum. Menus, forms, scripts and
-the like inside that stretch are left out.
+the like inside that stretch are left out, and those that merely interrupt an
+article don't count against it.
 """
 
 from __future__ import annotations
@@ -65,16 +66,18 @@ class Part(NamedTuple):
     name: str
     aside: bool
     in_article: bool
+    # Number of the part itself or, for one that is aside, of the part it interrupts.
+    host: int
 
 
-_PAGE = Part("", "", False, False)
+_PAGE = Part("", "", False, False, 0)
 
 
-def _enter(parent: Part, tag: str, attributes: str) -> Part:
+def _enter(parent: Part, tag: str, attributes: str, number: int) -> Part:
     names = {w for m in _NAMES.findall(attributes) for w in re.split(r"[^a-z0-9]+", m.lower()) if w}
     # The heading of an article is part of it, that of a page isn't.
     aside = parent.aside or tag in _ASIDE or bool(names & _ASIDE_NAMES) or (tag == "header" and not parent.in_article)
-    return Part(tag, ".".join([tag, *sorted(names)]), aside, parent.in_article or tag == "article")
+    return Part(tag, ".".join([tag, *sorted(names)]), aside, parent.in_article or tag == "article", parent.host if aside else number)
 
 
 def page_tokens(page: str):
@@ -90,7 +93,7 @@ def page_tokens(page: str):
                 del parts[at or len(parts) :]
             else:
                 if tag in _PARTS and not m["attributes"].endswith("/"):
-                    parts.append(_enter(parts[-1], tag, m["attributes"]))
+                    parts.append(_enter(parts[-1], tag, m["attributes"], m.end()))
                 yield None, tag, parts[-1]
 
 
@@ -135,9 +138,16 @@ def train(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> PageModel:
 
 def main_text(page: str | None, model: PageModel) -> str:
     """The main text of one page, its blocks joined by line ends."""
-    tokens, best, run, begin, region = [], 0.0, 0.0, 0, (0, 0)
-    for i, (text, tag, part) in enumerate(page_tokens(page or "")):
-        tokens.append((text, tag, part))
+    tokens = list(page_tokens(page or ""))
+    # Per part, how many more words are its own than stand in boxes that interrupt it.
+    surplus: Counter = Counter()
+    for text, _, part in tokens:
+        if text is not None:
+            surplus[part.host] += len(text.split()) * (-1 if part.aside else 1)
+    best, run, begin, region = 0.0, 0.0, 0, (0, 0)
+    for i, (text, tag, part) in enumerate(tokens):
+        if part.aside and (part.in_article or surplus[part.host] > 0):
+            continue
         if text is None:
             run += model.tag.get(tag, -0.1)
         else:

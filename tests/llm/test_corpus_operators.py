@@ -225,6 +225,24 @@ def test_main_text_of_a_page():
     assert main_text.main_text(None, main_text.PageModel({}, {})) == ""
 
 
+def page_model(spark):
+    """Learned from made-up pages whose menus and adverts all stand outside the article."""
+    page = """<html><head><title>T {0}</title></head><body><nav><ul><li><a href="/a">Home</a></li><li><a href="/b">News {0}</a></li></ul></nav>
+      <div class="ad">Buy two and get one for free {0}</div><article><h1>Head {0}</h1><p>Some words of the <b>text</b> here.</p></article>
+      <footer>All rights {0}</footer></body></html>"""
+    return main_text.train(spark.createDataFrame([(page.format(i),) for i in range(200)], "html string"))
+
+
+@pytest.mark.parametrize("article", ["article", 'div class="post"'])
+def test_boxes_inside_an_article_leave_its_text_whole(spark, article):
+    model, words = page_model(spark), " word" * 15
+    for box in ('div class="ad"', "aside", 'section class="comments"'):
+        boxed = f"<{box}><p>{words}</p></{box.split()[0]}>"
+        page = f"""<body><nav><a>Home</a> <a>News</a></nav><{article}><p>{"First " * 20}</p>{boxed}<p>{"Second " * 20}</p>{boxed}
+          <p>Last one.</p></{article.split()[0]}><footer>All rights</footer></body>"""
+        assert main_text.main_text(page, model).split() == ["First"] * 20 + ["Second"] * 20 + ["Last", "one."]
+
+
 def test_license_templates():
     match = lambda template, text: license_scan.accepted_length(license_scan.compile_template("x", template), text.split())
     assert match("a [b c] d", "a b c d") == 4 and match("a [b c] d", "a d e") == 2 and match("a [b c] d", "a b d") == 0
