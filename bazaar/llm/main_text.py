@@ -55,10 +55,14 @@ _ASIDE_NAMES = set(
 
 
 class PageModel(NamedTuple):
-    """Scores of a word by the part that holds it, and of a tag by its name."""
+    """Scores of a word by the part that holds it, and of a tag by its name.
 
-    word: dict[str, float]
-    tag: dict[str, float]
+    Both are kept apart for what is aside and what isn't, so that a list in a menu
+    says nothing about other lists.
+    """
+
+    word: dict[tuple[str, bool], float]
+    tag: dict[tuple[str, bool], float]
 
 
 class Part(NamedTuple):
@@ -104,13 +108,19 @@ def _count_parts(batches):
             for text, tag, part in page_tokens(page):
                 inside = part.in_article and not part.aside
                 if text is None:
-                    counts["tag", tag, inside] += 1
+                    counts["tag", tag, part.aside, inside] += 1
                 elif words := len(text.split()):
-                    counts["word", part.name, inside] += words
-        kinds, names, inside = zip(*counts) if counts else ((), (), ())
+                    counts["word", part.name, part.aside, inside] += words
+        kinds, names, aside, inside = zip(*counts) if counts else ((), (), (), ())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(kinds, pa.string()), pa.array(names, pa.string()), pa.array(inside, pa.bool_()), pa.array(list(counts.values()), pa.int64())],
-            names=["kind", "name", "inside", "n"],
+            [
+                pa.array(kinds, pa.string()),
+                pa.array(names, pa.string()),
+                pa.array(aside, pa.bool_()),
+                pa.array(inside, pa.bool_()),
+                pa.array(list(counts.values()), pa.int64()),
+            ],
+            names=["kind", "name", "aside", "inside", "n"],
         )
 
 
@@ -123,16 +133,16 @@ def train(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> PageModel:
     labelled = pages.select("html").where(F.regexp_count("html", F.lit(r"(?i)<article\b")) == 1)
     share = min(1.0, max_pages / max(labelled.count(), 1))
     sample = labelled.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < share * 1_000_000)
-    counted = map_batches(sample, _count_parts, "kind string, name string, inside boolean, n long")
+    counted = map_batches(sample, _count_parts, "kind string, name string, aside boolean, inside boolean, n long")
     counts: dict[tuple, list[int]] = {}
     # Names of parts in a bounded sample of pages.
-    for r in counted.groupBy("kind", "name", "inside").agg(F.sum("n").alias("n")).collect():
-        counts.setdefault((r.kind, r.name), [0, 0])[r.inside] += r.n
+    for r in counted.groupBy("kind", "name", "aside", "inside").agg(F.sum("n").alias("n")).collect():
+        counts.setdefault((r.kind, (r.name, r.aside)), [0, 0])[r.inside] += r.n
     odds = {key: math.log((inside + 0.5) / (outside + 0.5)) for key, (outside, inside) in counts.items()}
     # Words count one at most; a tag never counts for the text around it.
     return PageModel(
-        {name: max(-5.0, min(1.0, x)) for (kind, name), x in odds.items() if kind == "word"},
-        {name: max(-1.0, min(-0.01, x)) for (kind, name), x in odds.items() if kind == "tag"},
+        {key: max(-5.0, min(1.0, x)) for (kind, key), x in odds.items() if kind == "word"},
+        {key: max(-1.0, min(-0.01, x)) for (kind, key), x in odds.items() if kind == "tag"},
     )
 
 
@@ -148,10 +158,13 @@ def main_text(page: str | None, model: PageModel) -> str:
     for i, (text, tag, part) in enumerate(tokens):
         if part.aside and (part.in_article or surplus[part.host] > 0):
             continue
-        if text is None:
-            run += model.tag.get(tag, -0.1)
+        if part.in_article:
+            # The page itself says that this is its article.
+            run += len((text or "").split())
+        elif text is None:
+            run += model.tag.get((tag, part.aside), -0.1)
         else:
-            weight = model.word.get(part.name, 1.0)
+            weight = model.word.get((part.name, part.aside), 1.0)
             run += len(text.split()) * (min(weight, -1.0) if part.aside else weight)
         if run <= 0:
             run, begin = 0.0, i + 1

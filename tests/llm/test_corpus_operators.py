@@ -243,6 +243,15 @@ def test_boxes_inside_an_article_leave_its_text_whole(spark, article):
         assert main_text.main_text(page, model).split() == ["First"] * 20 + ["Second"] * 20 + ["Last", "one."]
 
 
+@pytest.mark.parametrize("article", ["article", 'div class="post"'])
+def test_lists_in_an_article_are_no_menus(spark, article):
+    items = [f"item{i}" for i in range(80)]
+    entries = "".join(f'<li><a href="/x">{x}</a></li>' for x in items)
+    page = f"""<body><nav><ul><li><a>Home</a></li><li><a>News</a></li></ul></nav><{article}><p>First one.</p><ul>{entries}</ul>
+      <p>Between.</p><ul>{entries}</ul></{article.split()[0]}><footer>All rights</footer></body>"""
+    assert main_text.main_text(page, page_model(spark)).split() == ["First", "one.", *items, "Between.", *items]
+
+
 def test_license_templates():
     match = lambda template, text: license_scan.accepted_length(license_scan.compile_template("x", template), text.split())
     assert match("a [b c] d", "a b c d") == 4 and match("a [b c] d", "a d e") == 2 and match("a [b c] d", "a b d") == 0
