@@ -45,13 +45,19 @@ _PARTS = set(
 # Elements that end a block of text where they begin and end.
 _BLOCKS = _PARTS | set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption blockquote pre hr address figcaption option summary".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
-# Parts that are never main text, by element and by words of their class, id or role.
+# Parts that are never main text, by element and by their class, id or role.
 _ASIDE = set("head title nav aside footer form button select menu dialog fieldset".split())
 _ASIDE_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus"
     " footer login menu modal nav navbar navigation newsletter notice notices popup promo related respond search share"
     " sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words after such a name that only say what holds it, as in "comments-area".
+_HOLDERS = set("area articles bar block box buttons container form inner links list posts section slot unit wrap wrapper".split())
+# Words before such a name that tell how the page is laid out, as in "no-sidebar" or "elementor-widget".
+_LAYOUT = set("elementor has have hide no non not one two with without".split())
+# Elements that hold the main text whatever their names say.
+_MAIN = set("html body main article".split())
 
 
 class PageModel(NamedTuple):
@@ -77,10 +83,25 @@ class Part(NamedTuple):
 _PAGE = Part("", "", False, False, 0)
 
 
+def _names_aside(name: str) -> bool:
+    """Whether a class, id or role names an aside, not just a layout or state that has to do with one."""
+    words = re.findall("[a-z]+", name)
+    if not words:
+        return False
+    held = words[0] in _ASIDE_NAMES and _HOLDERS.issuperset(words[1:])
+    return held or (words[-1] in _ASIDE_NAMES and _LAYOUT.isdisjoint(words))
+
+
 def _enter(parent: Part, tag: str, attributes: str, number: int) -> Part:
-    names = {w for m in _NAMES.findall(attributes) for w in re.split(r"[^a-z0-9]+", m.lower()) if w}
-    # The heading of an article is part of it, that of a page isn't.
-    aside = parent.aside or tag in _ASIDE or bool(names & _ASIDE_NAMES) or (tag == "header" and not parent.in_article)
+    whole = {name for m in _NAMES.findall(attributes) for name in m.lower().strip("\"'").split()}
+    names = {w for name in whole for w in re.split(r"[^a-z0-9]+", name) if w}
+    # The heading of an article is part of it, that of a page isn't. Nothing around <main> makes it an aside.
+    aside = tag != "main" and (
+        parent.aside
+        or tag in _ASIDE
+        or (tag not in _MAIN and any(map(_names_aside, whole)))
+        or (tag == "header" and not parent.in_article)
+    )
     return Part(tag, ".".join([tag, *sorted(names)]), aside, parent.in_article or tag == "article", parent.host if aside else number)
 
 

@@ -252,6 +252,23 @@ def test_lists_in_an_article_are_no_menus(spark, article):
     assert main_text.main_text(page, page_model(spark)).split() == ["First", "one.", *items, "Between.", *items]
 
 
+def test_layout_names_hide_no_text():
+    model = main_text.PageModel({}, {})
+    for before, after in [
+        ('<body class="one-sidebar"><div>', "</div></body>"),
+        ('<body class="no-sidebar comments"><main id="widget">', "</main></body>"),
+        ('<body><article class="post comments-open">', "</article></body>"),
+        ('<body><div class="wrap no-sidebar"><div id="content-sidebar-wrap">', "</div></div></body>"),
+        ('<body><div class="page has-sidebar search-results">', "</div></body>"),
+        ('<body><div class="sidebar"><main>', "</main></div></body>"),
+        ('<body><div class="elementor-widget"><div class="elementor-widget-container">', "</div></div></body>"),
+    ]:
+        assert main_text.main_text(f"{before}<p>Some text</p>{after}", model) == "Some text", before
+    for name in ("ad", "x site-footer", "comments-area", "ad-slot-2", "related_posts", "left-sidebar", "share-buttons"):
+        page = f'<article><p>Some text</p><div class="{name}">More</div></article>'
+        assert main_text.main_text(page, model) == "Some text", name
+
+
 def test_license_templates():
     match = lambda template, text: license_scan.accepted_length(license_scan.compile_template("x", template), text.split())
     assert match("a [b c] d", "a b c d") == 4 and match("a [b c] d", "a d e") == 2 and match("a [b c] d", "a b d") == 0
