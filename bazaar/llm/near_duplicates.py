@@ -255,11 +255,32 @@ def similar_documents(
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """Of each class of near duplicates, the document with the smallest doc_id."""
-    dropped = similar_documents(docs).where("class_id <> doc_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    own = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
-    key = F.col(f"c{docs.columns.index('doc_id')}")
-    return own.join(dropped, key == F.col("_dropped"), "left_anti").toDF(*docs.columns)
+    """Of each class of near duplicates, the document with the smallest doc_id.
+
+    Different texts that share a doc_id are different documents. Of rows that
+    repeat both doc_id and text one stays. Rows without a doc_id all stay.
+    """
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    own = docs.toDF(*names)
+    doc, text = (F.col(names[docs.columns.index(c)]).cast(kind) for c, kind in (("doc_id", "long"), ("text", "string")))
+    document = F.when(doc.isNotNull(), F.xxhash64(doc, text))
+    linked = stored(
+        similar_documents(own.select(document.alias("doc_id"), text.alias("text")))
+        .where("n_links > 0")
+        .select(F.col("doc_id").alias("document"), "class_id")
+        .distinct(),
+        "linked",
+    )
+    kept = (
+        linked.join(own.select(document.alias("document"), doc.alias("doc")), "document")
+        .groupBy("class_id")
+        .agg(F.min(F.struct("doc", "document")).alias("least"))
+        .select(F.col("least.document").alias("document"))
+    )
+    dropped = linked.join(kept, "document", "left_anti").select("document")
+    # A number of its own for each row without a doc_id.
+    numbered = own.withColumn("document", F.coalesce(document, F.monotonically_increasing_id()))
+    return numbered.join(dropped, "document", "left_anti").dropDuplicates(["document"]).select(*names).toDF(*docs.columns)
 
 
 def document_similarity(spark: SparkSession, folder: str) -> DataFrame:

@@ -129,6 +129,16 @@ def test_near_duplicates(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+def test_texts_that_share_an_id_are_kept_apart(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, a), (5, a), (5, b), (6, c), (6, c), (6, c + " end"), (7, b + " end"), (8, ""), (8, ""), (None, a), (None, a)]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = sorted(((r.doc_id or 0, r.text) for r in kept))
+    assert [x for x in found if x[0] != 6] == [(0, a), (0, a), (1, a), (5, b), (8, "")]
+    # Both versions have the smallest id of their class; one of them stays.
+    assert [x[0] for x in found].count(6) == 1
+
+
 def test_large_groups_are_verified_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", 4)
     words = [f"w{i}" for i in range(100)]
