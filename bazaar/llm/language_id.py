@@ -29,6 +29,8 @@ TRAINING_TEXTS = 20_000
 UNDETERMINED = "und"
 # Texts whose best language is less probable than this are rejected.
 MIN_SCORE = 0.5
+# So are texts whose n-grams are rarer than this in that language (see ``identify``).
+MAX_RARITY = 1.0
 
 _BLOCK_CHARS = 1 << 18
 
@@ -116,35 +118,52 @@ def train(labelled: DataFrame, max_texts: int = TRAINING_TEXTS) -> LanguageModel
 
 
 def _score(model: LanguageModel | None):
+    if model is not None:
+        # Mean and spread of an n-gram's log probability in texts like the labelled ones.
+        logs = model.log_probability.astype(np.float64)
+        usual = (np.exp(logs) * logs).sum(axis=0)
+        spread = np.sqrt((np.exp(logs) * (logs - usual) ** 2).sum(axis=0))
+
     def compute(texts: pa.Array) -> list[pa.Array]:
         values = texts.to_pylist()
-        language, score = [UNDETERMINED] * len(values), np.zeros(len(values))
+        language, score, rarity = [UNDETERMINED] * len(values), np.zeros(len(values)), np.zeros(len(values))
         if model is None:
-            return [pa.array(language, pa.string()), pa.array(score)]
+            return [pa.array(language, pa.string()), pa.array(score), pa.array(rarity)]
         table = np.vstack([model.log_probability, np.zeros((1, len(model.languages)), np.float32)])
         for first, begins, grams in _gram_blocks(values):
             total = np.zeros((len(begins) - 1, len(model.languages)))
+            count = np.zeros(len(begins) - 1)
             for cells in grams:
+                count += np.add.reduceat(cells >= 0, begins[:-1], dtype=np.int64)
                 for k in range(len(model.languages)):
                     total[:, k] += np.add.reduceat(table[:, k].take(cells, mode="wrap"), begins[:-1], dtype=np.float64)
+            best, count = total.argmax(axis=1), np.maximum(count, 1)
+            # Chance moves the mean of a short text further, so it gets two standard errors of room.
+            room = spread[best] * (1 + 2 / np.sqrt(count))
+            rare = (usual[best] - total.max(axis=1) / count) / np.maximum(room, 1e-9)
             total -= total.max(axis=1, keepdims=True)
             posterior = 1 / np.exp(total).sum(axis=1)
-            best = total.argmax(axis=1)
             for i, text in enumerate(values[first : first + len(best)], first):
                 if text is not None and _has_letter(text):
                     language[i], score[i] = model.languages[best[i - first]], posterior[i - first]
-        return [pa.array(language, pa.string()), pa.array(score)]
+                    rarity[i] = rare[i - first]
+        return [pa.array(language, pa.string()), pa.array(score), pa.array(rarity)]
 
     return compute
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, carry: list[str] | None = None) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (the language's posterior probability).
+    """Add ``lang_pred``, ``score`` (the language's posterior probability) and ``rarity``.
+
+    The score only compares the learned languages, so a text in any other one
+    also gets a high score for the nearest. ``rarity`` tells them apart: how much
+    rarer the text's n-grams are in ``lang_pred`` than those of its labelled
+    texts, in standard deviations of a single n-gram's log probability.
 
     A text that is NULL or has no letter is ``und`` with score 0, as is every
     text if there is no model. Equally probable languages: the first by name.
     """
-    return annotate(docs, "text", _score(model), "lang_pred string, score double", carry)
+    return annotate(docs, "text", _score(model), "lang_pred string, score double, rarity double", carry)
 
 
 def held_out() -> F.Column:
@@ -160,9 +179,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """Documents whose language can be told; texts without letters and doubtful ones go."""
+    """Documents in a language that the labelled ones teach; texts without letters and doubtful ones go."""
     own = [f"c{i}" for i in range(len(docs.columns))]
     own[docs.columns.index("text")] = "text"
     found = identify(docs.toDF(*own), train(docs.where(~held_out())))
-    accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+    accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score) & (F.col("rarity") <= MAX_RARITY)
     return found.where(accepted).select(*own).toDF(*docs.columns)

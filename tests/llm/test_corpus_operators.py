@@ -199,6 +199,20 @@ def test_language_of_held_out_texts(spark):
     assert language_id.identify(table, None).where("lang_pred <> 'und'").count() == 0
 
 
+def test_texts_in_a_language_never_learned_are_dropped(spark):
+    rng = random.Random(2)
+    # Made-up languages; only the first two are labelled.
+    syllables = {"aa": ["ka", "lo", "mi", "tan"], "bb": ["sche", "ung", "ü", "pf"], None: ["wyr", "zhe", "qu", "ob"]}
+
+    def text(language, words):
+        return " ".join("".join(rng.choices(syllables[language], k=3)) for _ in range(words))
+
+    rows = [(i, text(x, 300), x) for i, x in enumerate(["aa", "bb", None] * 40)]
+    rows += [(200 + i, text(x, 2), x) for i, x in enumerate(["aa", "bb"] * 10)]
+    kept = language_id.keep_identified(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i, _, x in rows if x]
+
+
 def test_token_files_round_trip(spark):
     path = token_files.default_tokenizer()
     texts = [*made_up_texts(), "a  b   c \n d ", "x<|endoftext|>y", " lead", "it's 1st  　 ok", "trail  "]
