@@ -39,13 +39,15 @@ def _rule(is_word, fold_case: bool) -> WordRule:
 SPACED = _rule(lambda c: not (c == 32 or 9 <= c <= 13), fold_case=False)
 # Runs of digits, letters and non-ASCII characters, with A-Z in lower case.
 ALNUM = _rule(lambda c: 48 <= c <= 57 or 97 <= c <= 122 or c >= 128, fold_case=True)
+# Runs of anything but blanks and sentence punctuation, with A-Z in lower case.
+PUNCTUATED = _rule(lambda c: c not in b" \t.,;:!?\n\v\f\r", fold_case=True)
 
 
 class Words(NamedTuple):
     """Words of a block of documents.
 
     ``bounds[i]:bounds[i + 1]`` are the words of document ``i``; ``starts`` and
-    ``ends`` are byte positions in ``data``.
+    ``ends`` are byte positions in ``data``, as are ``edges``, where documents begin.
     """
 
     first_row: int
@@ -54,6 +56,7 @@ class Words(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
     hashes: np.ndarray
+    edges: np.ndarray
 
     @property
     def documents(self) -> int:
@@ -135,4 +138,4 @@ def words_of(texts: pa.Array, rule: WordRule) -> Iterator[Words]:
         stops[cuts - 1] = inside[cuts]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
         hashes = span_hashes(_BYTE_VALUES[rule.folded[part]], starts, ends)
-        yield Words(first, part, np.searchsorted(starts, edges), starts, ends, hashes)
+        yield Words(first, part, np.searchsorted(starts, edges), starts, ends, hashes, edges)
