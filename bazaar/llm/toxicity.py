@@ -32,8 +32,8 @@ CELLS = 1 << 18
 # At most about so many labelled texts are examples, described by so many terms.
 EXAMPLES = 8_192
 VOCABULARY = 2_048
-# Terms less tied to the label than this (chi-squared, one chance in twenty) are left out.
-ASSOCIATION = 3.84
+# Terms less tied to the label than this (chi-squared, one chance in a thousand) are left out.
+ASSOCIATION = 10.83
 NEIGHBOURS = 25
 EVIDENCE = 3
 BLOCK_EXAMPLES = 64
