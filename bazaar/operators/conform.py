@@ -13,10 +13,11 @@ Matching modes:
   unmatched then take the first unclaimed header that contains an alias as a
   whole word. ``UnitPrice`` stays the unit price and ``Country`` never
   becomes a quantity.
-- ``loose``: the lenient substring rules of older shop tools: for the ingest
-  vocabulary an exact match, else the first alias that is a substring of a
-  header; for the merge vocabulary, per alias, an exact match or containment
-  in either direction. The later field wins a header claimed twice.
+- ``loose``: the lenient substring rules of older shop tools: an exact match,
+  else the first alias that is a substring of a header.
+- ``either``: looser still, for merging: per alias, an exact match or
+  containment in either direction. In both the later field wins a header
+  claimed twice.
 
 Missing measures are derived per file from the fields that file has:
 quantity defaults to 1, total_price comes from unit price and quantity (or
@@ -35,15 +36,15 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from bazaar.functions.dates import ascii_digits, parse_order_date
 from bazaar.operators.vocabulary import (
-    INGEST_VOCABULARY,
-    MERGE_VOCABULARY_WITH_ORDER_ID,
+    CANONICAL_NAMES,
+    MERGED_ONLY,
     MISSING_TOKENS,
     PERSIAN_STATUS_WORDS,
+    Vocabulary,
+    complete,
 )
 from bazaar.sources.exports import parse_export_headers, parse_exports
 
-Vocabulary = list[tuple[str, list[str]]]
-
 COST_SHARE_OF_PRICE = 0.60
 
 _SEPARATORS = re.compile(r"[\s_\-./]+")
@@ -133,8 +134,8 @@ def match_headers(headers: list[str], vocabulary: Vocabulary, mode: str = "stric
     """For each vocabulary field, the 0-based header position it takes and how it matched."""
     if mode == "strict":
         return _match_strict(headers, vocabulary)
-    if mode == "loose":
-        return _match_loose(headers, vocabulary, both_ways=vocabulary is not INGEST_VOCABULARY)
+    if mode in ("loose", "either"):
+        return _match_loose(headers, vocabulary, both_ways=mode == "either")
     raise ValueError(f"unknown matching mode {mode!r}")
 
 
@@ -163,7 +164,7 @@ def field_names(vocabulary: Vocabulary) -> list[str]:
     return [name for name, _ in vocabulary]
 
 
-def map_exports(files: DataFrame, vocabulary: Vocabulary = INGEST_VOCABULARY, mode: str = "strict") -> DataFrame:
+def map_exports(files: DataFrame, vocabulary: Vocabulary = CANONICAL_NAMES, mode: str = "strict") -> DataFrame:
     """Parsed readable exports with the matched header position of every field."""
     parsed = parse_exports(files)
     matched = parsed.withColumn("_m", _matcher(vocabulary, mode)(F.col("header")))
@@ -178,7 +179,7 @@ def map_exports(files: DataFrame, vocabulary: Vocabulary = INGEST_VOCABULARY, mo
     )
 
 
-def map_headers(files: DataFrame, vocabulary: Vocabulary = INGEST_VOCABULARY, mode: str = "strict") -> DataFrame:
+def map_headers(files: DataFrame, vocabulary: Vocabulary = CANONICAL_NAMES, mode: str = "strict") -> DataFrame:
     """Readable exports' header cells with the matched position of every field,
     reading only the first record of each file."""
     parsed = parse_export_headers(files)
@@ -189,7 +190,7 @@ def map_headers(files: DataFrame, vocabulary: Vocabulary = INGEST_VOCABULARY, mo
     )
 
 
-def mapping_report(files: DataFrame, vocabulary: Vocabulary = INGEST_VOCABULARY, mode: str = "strict") -> DataFrame:
+def mapping_report(files: DataFrame, vocabulary: Vocabulary = CANONICAL_NAMES, mode: str = "strict") -> DataFrame:
     """Per export and canonical field: the source header matched, its 1-based
     position and the kind of match, or NULLs when none was found."""
     mapped = map_headers(files, vocabulary, mode)
@@ -217,7 +218,7 @@ def _cell(position: Column) -> Column:
     return F.when(~F.lower(F.trim(value)).isin(*MISSING_TOKENS), value)
 
 
-def conform_exports(files: DataFrame, vocabulary: Vocabulary = INGEST_VOCABULARY, mode: str = "strict") -> DataFrame:
+def conform_exports(files: DataFrame, vocabulary: Vocabulary = CANONICAL_NAMES, mode: str = "strict") -> DataFrame:
     """One row per data record with a text column per canonical field.
 
     Columns: file_id, source_file, uploaded_at, record_no, the canonical
@@ -252,14 +253,14 @@ def conform_exports(files: DataFrame, vocabulary: Vocabulary = INGEST_VOCABULARY
     )
 
 
-def conform_orders(files: DataFrame, mode: str = "strict") -> DataFrame:
-    """Exports renamed to the canonical order fields (ingest vocabulary), as text."""
-    return conform_exports(files, INGEST_VOCABULARY, mode)
+def conform_orders(files: DataFrame, vocabulary: Vocabulary = CANONICAL_NAMES, mode: str = "strict") -> DataFrame:
+    """Exports renamed to the canonical order fields, as text."""
+    return conform_exports(files, complete(vocabulary), mode)
 
 
-def conform_for_merge(files: DataFrame, mode: str = "strict") -> DataFrame:
-    """Exports renamed to the merge vocabulary (plus order_id), as text."""
-    return conform_exports(files, MERGE_VOCABULARY_WITH_ORDER_ID, mode)
+def conform_for_merge(files: DataFrame, vocabulary: Vocabulary = CANONICAL_NAMES, mode: str = "strict") -> DataFrame:
+    """Exports renamed to the canonical fields and those that only merged tables have, as text."""
+    return conform_exports(files, complete(vocabulary, MERGED_ONLY), mode)
 
 
 # --- typing and derivations ------------------------------------------------------
@@ -377,11 +378,13 @@ def default_quantity(df: DataFrame) -> DataFrame:
 INGEST_COLUMNS = [
     "file_id", "source_file", "uploaded_at", "record_no", "order_id", "order_date", "customer_phone",
     "product_name", "category", "quantity", "unit_price", "unit_cost", "total_price", "profit",
-    "discount_pct", "utm_campaign", "order_status", "date_text",
+    "discount_pct", "utm_campaign", "utm_source", "order_status", "date_text",
 ]
 
 
-def type_order_fields(conformed: DataFrame, status_fill: str | None = None, discount_scale: float = 1.0) -> DataFrame:
+def type_order_fields(
+    conformed: DataFrame, status_fill: str | None = None, discount_scale: float = 1.0, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Typed canonical order lines from conformed text records.
 
     Dates are read per row as Persian or Gregorian text; money becomes whole
@@ -389,7 +392,7 @@ def type_order_fields(conformed: DataFrame, status_fill: str | None = None, disc
     and unit_cost are derived per export from the fields it provides. Status
     words are mapped to the English statuses. ``discount_scale`` divides the
     discount (100 for exports that write whole percents). ``status_fill`` is
-    used for exports with no status column.
+    used for exports with no status column. Columns named in ``keep`` stay as they are.
     """
     found = F.col("fields_found")
 
@@ -422,20 +425,26 @@ def type_order_fields(conformed: DataFrame, status_fill: str | None = None, disc
         profit.alias("profit"),
         cost_text.alias("_cost"),
         (parse_number("discount_pct").cast("double") / F.lit(discount_scale)).alias("discount_pct"),
-        F.col("campaign").alias("utm_campaign"),
+        F.trim("campaign").alias("utm_campaign"),
+        F.trim("utm_source").alias("utm_source"),
         status.alias("order_status"),
         F.col("order_date").alias("date_text"),
         found.alias("fields_found"),
+        *keep,
     )
     unit_cost = unit_cost_rule(
         F.col("_cost"), F.col("unit_price"), F.col("total_price"), F.col("profit"), F.col("quantity"),
         has("unit_cost"), has("unit_price"), F.lit(True), has("profit"), F.lit(True),
     )
-    return typed.withColumn("unit_cost", unit_cost).select(*INGEST_COLUMNS)
+    return typed.withColumn("unit_cost", unit_cost).select(*INGEST_COLUMNS, *keep)
 
 
 def ingest_export_files(
-    files: DataFrame, mode: str = "strict", status_fill: str | None = None, discount_scale: float = 1.0
+    files: DataFrame,
+    vocabulary: Vocabulary = CANONICAL_NAMES,
+    mode: str = "strict",
+    status_fill: str | None = None,
+    discount_scale: float = 1.0,
 ) -> DataFrame:
     """Every uploaded export as canonical, typed order lines (one row per record)."""
-    return type_order_fields(conform_orders(files, mode), status_fill=status_fill, discount_scale=discount_scale)
+    return type_order_fields(conform_orders(files, vocabulary, mode), status_fill, discount_scale)

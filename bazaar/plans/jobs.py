@@ -323,35 +323,35 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return conform.conform_orders(_files(spark, folder))
+    return conform.conform_orders(_files(spark, folder), tables.header_names(spark, folder))
 
 
 def mapping_report(spark: SparkSession, folder: str) -> DataFrame:
-    return conform.mapping_report(_files(spark, folder))
+    return conform.mapping_report(_files(spark, folder), tables.header_names(spark, folder))
 
 
 def conform_for_merge(spark: SparkSession, folder: str) -> DataFrame:
-    return conform.conform_for_merge(_files(spark, folder))
+    return conform.conform_for_merge(_files(spark, folder), tables.header_names(spark, folder))
 
 
 def ingest_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    return conform.ingest_export_files(_files(spark, folder))
+    return conform.ingest_export_files(_files(spark, folder), tables.header_names(spark, folder))
 
 
 def merge_exports(spark: SparkSession, folder: str) -> DataFrame:
-    return merge.merge_exports(_files(spark, folder))
+    return merge.merge_exports(_files(spark, folder), tables.header_names(spark, folder))
 
 
 def merge_common_columns(spark: SparkSession, folder: str) -> DataFrame:
-    return merge.merge_common_columns(_files(spark, folder))
+    return merge.merge_common_columns(_files(spark, folder), tables.header_names(spark, folder))
 
 
 def column_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return merge.column_coverage(_files(spark, folder))
+    return merge.column_coverage(_files(spark, folder), tables.header_names(spark, folder))
 
 
 def append_uploaded_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return merge.append_uploaded_orders(_files(spark, folder))
+    return merge.append_uploaded_orders(_files(spark, folder), tables.header_names(spark, folder))
 
 
 def _vocabulary(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from bazaar.operators import funnel, metrics
 from bazaar.operators.conform import ingest_export_files
 from bazaar.operators.filters import Bundle
+from bazaar.operators.vocabulary import CANONICAL_NAMES, Vocabulary
 from bazaar.plans.report import run_report
 from bazaar.session import path_exists, table_path, work_folder
-from bazaar.sources.tables import read_table
+from bazaar.sources.tables import header_names, read_table
 
 
 @dataclass(frozen=True)
@@ -36,13 +37,14 @@ def run_pipeline(
     traffic: DataFrame | None = None,
     ad_spend: DataFrame | None = None,
     status_fill: str | None = None,
+    vocabulary: Vocabulary = CANONICAL_NAMES,
 ) -> PipelineResult:
     """Ingest ``files`` (export rows), then compute cards, funnel and the report.
 
     The ingested lines are persisted for the run and released at its end; the
     returned cards and funnel are computed before that.
     """
-    lines = ingest_export_files(files, status_fill=status_fill).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = ingest_export_files(files, vocabulary, status_fill=status_fill).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cards = _materialise(metrics.kpi_cards(lines))
         has_traffic = traffic is not None and not traffic.isEmpty()
@@ -65,4 +67,4 @@ def run_pipeline_job(spark: SparkSession, folder: str) -> DataFrame:
     files = read_table(spark, folder, "export_files")
     traffic = read_table(spark, folder, "campaign_traffic") if path_exists(spark, table_path(folder, "campaign_traffic")) else None
     spend = read_table(spark, folder, "ad_spend") if path_exists(spark, table_path(folder, "ad_spend")) else None
-    return run_pipeline(files, work_folder(spark, "pipeline"), traffic, spend).log
+    return run_pipeline(files, work_folder(spark, "pipeline"), traffic, spend, vocabulary=header_names(spark, folder)).log

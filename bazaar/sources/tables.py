@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bazaar.operators.filters import Bundle
+from bazaar.operators.vocabulary import CANONICAL_NAMES, Vocabulary, read_vocabulary
 from bazaar.schema import TABLES
 from bazaar.session import path_exists, table_path
 
@@ -54,6 +55,12 @@ def _optional(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     return read_table(spark, folder, name)
 
 
+def header_names(spark: SparkSession, folder: str) -> Vocabulary:
+    """The shop's list of header names, or the canonical names if it keeps none."""
+    table = _optional(spark, folder, "header_vocabulary")
+    return CANONICAL_NAMES if table is None else read_vocabulary(table)
+
+
 def load_bundle(spark: SparkSession, folder: str, cache: bool = True) -> Bundle:
     """Read order lines plus the optional traffic and spend tables.
 

@@ -31,6 +31,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 
 from bazaar.functions.expressions import CANCELLED, REFUNDED, is_completed, line_profit, round_ratio
 from bazaar.operators.conform import ingest_export_files
+from bazaar.operators.vocabulary import CANONICAL_NAMES, Vocabulary
 from bazaar.operators.quality import read_current_lines, upsert_current_lines
 from bazaar.schema import AD_SPEND, EXPORT_FILES, ORDER_LINES
 from bazaar.session import table_path, work_folder
@@ -274,12 +275,13 @@ def run_stream_scan_export_files(
 
 
 def run_stream_ingest_export_files(
-    spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None,
+    vocabulary: Vocabulary = CANONICAL_NAMES,
 ) -> DataFrame:
     """Ingest export files into canonical order lines as they arrive (exactly once)."""
     stream = read_stream(spark, source, EXPORT_FILES, max_files_per_trigger)
     writer = (
-        ingest_export_files(stream)
+        ingest_export_files(stream, vocabulary)
         .writeStream.format("parquet")
         .option("path", output)
         .option("checkpointLocation", checkpoint)
@@ -324,4 +326,5 @@ def stream_scan_export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_ingest_export_files(spark: SparkSession, folder: str) -> DataFrame:
     output, checkpoint = _work(spark, "stream-ingest-exports")
-    return run_stream_ingest_export_files(spark, table_path(folder, "export_files"), output, checkpoint)
+    source = table_path(folder, "export_files")
+    return run_stream_ingest_export_files(spark, source, output, checkpoint, vocabulary=header_names(spark, folder))

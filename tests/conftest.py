@@ -16,6 +16,24 @@ from bazaar.session import build_session
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 TABLE_NAMES = ("order_lines", "campaign_traffic", "ad_spend", "product_catalog", "export_files")
 
+# Header names of made-up shop systems.
+HEADER_NAMES = [
+    ("order_date", ["order_date", "date", "order date", "invoicedate", "تاریخ"]),
+    ("product_name", ["product_name", "product", "item", "description", "نام کالا"]),
+    ("quantity", ["quantity", "qty", "count", "تعداد"]),
+    ("unit_price", ["unit_price", "unitprice", "price", "فی"]),
+    ("total_price", ["total_price", "total", "sales", "price"]),
+    ("unit_cost", ["unit_cost", "cost"]),
+    ("customer_phone", ["customer_phone", "customerid", "موبایل"]),
+    ("order_id", ["order_id", "order", "invoiceno", "شماره فاکتور"]),
+    ("utm_source", ["utm_source", "platform"]),
+    ("campaign", ["campaign", "utm_campaign"]),
+    ("order_status", ["order_status", "status"]),
+    ("category", ["category"]),
+    ("profit", ["profit"]),
+    ("discount_pct", ["discount_pct", "discount"]),
+]
+
 
 def data_dir(name: str) -> str:
     return os.path.join(DATA_ROOT, name)

@@ -12,9 +12,11 @@ import tempfile
 
 import duckdb
 import pytest
-from conftest import data_dir
+from conftest import HEADER_NAMES, data_dir
 
-from bazaar.operators import conform, merge
+from bazaar.operators import conform, merge, metrics
+from bazaar.operators.filters import Bundle, filter_bundle
+from bazaar.operators.vocabulary import CANONICAL_NAMES, with_headers
 from bazaar.schema import EXPORT_FILES
 from bazaar.sources import exports, tables
 
@@ -142,22 +144,23 @@ def test_trim_headers(spark, odd_files):
 
 def test_header_matching_rules():
     invoice = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
-    names = conform.field_names(conform.INGEST_VOCABULARY)
-    strict = dict(zip(names, conform.match_headers(invoice, conform.INGEST_VOCABULARY)))
+    names = conform.field_names(HEADER_NAMES)
+    strict = dict(zip(names, conform.match_headers(invoice, HEADER_NAMES)))
     assert strict["unit_price"][0] == 5 and strict["total_price"][0] is None
-    loose = dict(zip(names, conform.match_headers(invoice, conform.INGEST_VOCABULARY, "loose")))
+    loose = dict(zip(names, conform.match_headers(invoice, HEADER_NAMES, "loose")))
     assert loose["total_price"][0] == 5 and loose["unit_price"][0] is None
-    minimal = dict(zip(names, conform.match_headers(["date", "item", "sales", "Country"], conform.INGEST_VOCABULARY)))
+    minimal = dict(zip(names, conform.match_headers(["date", "item", "sales", "Country"], HEADER_NAMES)))
     assert minimal["quantity"][0] is None
-    loose_minimal = conform.match_headers(["date", "item", "sales", "Country"], conform.INGEST_VOCABULARY, "loose")
+    loose_minimal = conform.match_headers(["date", "item", "sales", "Country"], HEADER_NAMES, "loose")
     assert dict(zip(names, loose_minimal))["quantity"][0] == 3
-    merged = conform.field_names(conform.MERGE_VOCABULARY_WITH_ORDER_ID)
-    m = dict(zip(merged, conform.match_headers(["date", "product", "price"], conform.MERGE_VOCABULARY_WITH_ORDER_ID)))
+    # The later of two fields keeps a header that both claim.
+    unit_price_last = sorted(HEADER_NAMES, key=lambda entry: entry[0] == "unit_price")
+    m = dict(zip(conform.field_names(unit_price_last), conform.match_headers(["date", "product", "price"], unit_price_last)))
     assert (m["order_date"][0], m["product_name"][0], m["unit_price"][0]) == (0, 1, 2)
 
 
 def test_ingest_derives_and_parses(spark, odd_files):
-    rows = {(r["file_id"], r["record_no"]): r for r in conform.ingest_export_files(odd_files).collect()}
+    rows = {(r["file_id"], r["record_no"]): r for r in conform.ingest_export_files(odd_files, HEADER_NAMES).collect()}
     first = rows[(1, 1)]
     assert first["order_date"] == dt.date(2023, 9, 23) and first["total_price"] == 200 and first["quantity"] == 1
     persian = rows[(3, 2)]
@@ -200,15 +203,15 @@ def test_exports_read_from_a_folder(spark):
     scan = {r["file_name"]: r["status"] for r in exports.scan_export_files(rows).collect()}
     assert scan["semi.txt"] == "ok" and scan["report.pdf"] == "unsupported" and scan["empty.csv"] == "empty"
     assert scan["book.xlsx"] == "unreadable"
-    ingested = conform.ingest_export_files(rows)
+    ingested = conform.ingest_export_files(rows, HEADER_NAMES)
     assert ingested.where("source_file = 'semi.txt'").count() == 2
 
 
 def test_more_header_layouts():
-    names = conform.field_names(conform.INGEST_VOCABULARY)
+    names = conform.field_names(HEADER_NAMES)
 
     def strict(headers):
-        return {f: (None if p is None else headers[p]) for f, (p, _) in zip(names, conform.match_headers(headers, conform.INGEST_VOCABULARY))}
+        return {f: (None if p is None else headers[p]) for f, (p, _) in zip(names, conform.match_headers(headers, HEADER_NAMES))}
 
     persian = strict(["تاریخ", "نام کالا", "تعداد", "فی", "موبایل", "شماره فاکتور"])
     assert persian["order_date"] == "تاریخ" and persian["product_name"] == "نام کالا"
@@ -224,7 +227,7 @@ def test_more_header_layouts():
     assert "order_hour" not in kept.values() and "device" not in kept.values()
     short = strict(["order_date", "product", "total"])
     assert short["order_date"] == "order_date" and short["order_id"] is None and short["total_price"] == "total"
-    loose = dict(zip(names, conform.match_headers(["order_date", "product", "total"], conform.INGEST_VOCABULARY, "loose")))
+    loose = dict(zip(names, conform.match_headers(["order_date", "product", "total"], HEADER_NAMES, "loose")))
     assert loose["order_id"][0] == 0 and loose["order_date"][0] is None
 
 
@@ -243,3 +246,31 @@ def test_trim_headers_match_python_csv(spark, folder):
         expected.extend((file_id, i + 1, cell.strip(" \t\r")) for i, cell in enumerate(cells))
     got = exports.trim_headers(tables.read_table(spark, path, "export_files"))
     assert sorted(tuple(r) for r in got.select("file_id", "position", "name").collect()) == sorted(expected)
+
+
+def test_uploaded_orders_keep_their_source_and_take_picked_headers(spark):
+    # Made-up export whose revenue stands under a name that no list holds.
+    text = "order_id,date,platform,campaign,Takings,total\n1,2023-09-23, google,Autumn,500,7\n2,2023-09-24,email,Autumn,90,8\n"
+    files = spark.createDataFrame([(1, "a.csv", UPLOADED, text)], EXPORT_FILES)
+    names = with_headers(HEADER_NAMES, {"total_price": "Takings"})
+    lines = conform.ingest_export_files(files, names)
+    assert [(r.utm_source, r.total_price) for r in lines.orderBy("order_id").collect()] == [("google", 500), ("email", 90)]
+    kept = filter_bundle(Bundle(lines, None, None), utm_sources=["google"]).order_lines
+    assert [r.order_id for r in kept.collect()] == ["1"]
+    with pytest.raises(ValueError, match="takings"):
+        with_headers(HEADER_NAMES, {"takings": "Takings"})
+
+
+def test_merged_exports_are_typed_like_order_lines(spark, odd_files):
+    merged = merge.merge_exports(odd_files, HEADER_NAMES)
+    assert dict(merged.dtypes)["order_date"] == "date" and dict(merged.dtypes)["total_price"] == "bigint"
+    days = [r.order_date for r in merged.collect()]
+    dated = [d for d in days if d]
+    assert dated == sorted(dated) and len(dated) == 5 and not any(days[len(dated) :])
+    assert metrics.kpi_summary(merged.drop("order_status")).first().total_revenue is not None
+
+
+def test_header_names_are_read_from_the_shops_table(spark):
+    names = tables.header_names(spark, data_dir("sf0.001"))
+    assert len(names) == 14 and names[0][0] == "order_date" and "invoicedate" in names[0][1]
+    assert tables.header_names(spark, tempfile.mkdtemp(prefix="no-tables-")) == CANONICAL_NAMES

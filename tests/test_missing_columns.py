@@ -10,6 +10,7 @@ from bazaar.operators import metrics, products
 from bazaar.operators.filters import Bundle
 from bazaar.plans import jobs
 from bazaar.plans.report import run_analyses
+from bazaar.sources import exports
 from conftest import data_dir
 
 
@@ -52,8 +53,9 @@ def test_report_runs_what_the_columns_allow(lines):
 def test_skipped_uploads_and_failed_rows_are_logged(spark, caplog):
     caplog.set_level(logging.INFO)
     folder = data_dir("sf0.001")
-    jobs.scan_export_files(spark, data_dir("sf0.01"))
+    uploads = [(1, "sales.csv", "date,sales\n2023-09-23,5\n"), (2, "scan.pdf", None), (3, "blank.csv", " \n")]
+    exports.log_unusable(exports.scan_export_files(spark.createDataFrame(uploads, "file_id long, file_name string, content string")))
     jobs.validate_order_lines(spark, folder)
     jobs.dedupe_report(spark, folder)
-    for said in ("export files skipped", "rows failed", "duplicate rows removed"):
+    for said in ("1 export files skipped: empty", "1 export files skipped: unsupported", "rows failed", "duplicate rows removed"):
         assert said in caplog.text
