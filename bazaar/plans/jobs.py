@@ -22,6 +22,7 @@ from bazaar.operators import (
     merge,
     metrics,
     models,
+    order_sets,
     products,
     quality,
     trends,
@@ -81,6 +82,14 @@ def weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return trends.weekly_trend(_orders(spark, folder))
 
 
+def sales_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Days, weeks, months and the total from one scan: the daily order sets are
+    stored, as a nightly run would keep them, and all periods come from there."""
+    output = f"{work_folder(spark, 'sales-calendar')}/days"
+    order_sets.order_sets(_orders(spark, folder)).write.parquet(output)
+    return order_sets.sales_calendar(spark.read.parquet(output))
+
+
 def weekly_category_trend(spark: SparkSession, folder: str) -> DataFrame:
     return trends.weekly_category_trend(_orders(spark, folder))
 

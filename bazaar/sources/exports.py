@@ -178,7 +178,7 @@ _PARSED = StructType(
 _CLOSING_QUOTE = re.compile(r'[^"]*+(?:""[^"]*+)*+"')
 
 
-def _ends_in_quotes(line: str, quoted: bool, delimiter: str) -> bool:
+def ends_in_quotes(line: str, quoted: bool, delimiter: str) -> bool:
     """Whether a quoted cell is open at the end of ``line``; ``quoted`` says
     whether one was at its beginning. Only a cell's first character opens it,
     so inch marks and the like inside a cell are ordinary text."""
@@ -210,7 +210,7 @@ def iter_records(text: str) -> Iterator[str]:
     first, quoted = 0, False
     for i, line in enumerate(lines):
         if quoted or '"' in line:
-            quoted = _ends_in_quotes(line.removesuffix("\r"), quoted, delimiter)
+            quoted = ends_in_quotes(line.removesuffix("\r"), quoted, delimiter)
             if quoted and i == len(lines) - 1:
                 yield from filter(str.strip, (part.removesuffix("\r") for part in lines[first:]))
                 return
