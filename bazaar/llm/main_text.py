@@ -27,11 +27,13 @@ from bazaar.session import table_path
 # About so many labelled pages are used for training at most.
 TRAINING_PAGES = 5_000
 
+# As in browsers, a quote in a tag matters only right after "=", and a tag that is
+# never closed takes the rest of the page. No part is read twice, however broken the page.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|textarea|noscript|template|iframe|svg)\b(?P<rest>[^>]*)>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
-    r"|<[!?/][^>]*>"
+    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*)|[^>])*+)(?:>|\Z)"
+    r"|<[!?/][^>]*(?:>|\Z)"
     r"|(?P<text>[^<]+|<)",
     re.IGNORECASE | re.DOTALL,
 )
@@ -107,18 +109,22 @@ def _enter(parent: Part, tag: str, attributes: str, number: int) -> Part:
 
 def page_tokens(page: str):
     """The page's texts and tags in order, each as (text or None, tag, part)."""
-    parts = [_PAGE]
+    parts, opened = [_PAGE], Counter()
     for m in _TOKEN.finditer(page):
         if (text := m["text"]) is not None:
             yield text, "", parts[-1]
         elif tag := (m["tag"] or "").lower():
             if tag in _PARTS and m["close"]:
-                at = next((i for i in range(len(parts) - 1, 0, -1) if parts[i].tag == tag), 0)
                 yield None, tag, parts[-1]
-                del parts[at or len(parts) :]
+                while opened[tag]:
+                    closed = parts.pop().tag
+                    opened[closed] -= 1
+                    if closed == tag:
+                        break
             else:
                 if tag in _PARTS and not m["attributes"].endswith("/"):
                     parts.append(_enter(parts[-1], tag, m["attributes"], m.end()))
+                    opened[tag] += 1
                 yield None, tag, parts[-1]
 
 

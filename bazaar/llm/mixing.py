@@ -1,10 +1,12 @@
 """Mix sources to target weights by weighted fair queueing.
 
 Every source is a queue of its documents in shuffled order. A document's virtual
-finish time is the number of words its source has sent when it is done, divided
+time is the number of words its source has sent when half of it is done, divided
 by the source's target; a queue that runs out starts again. Sorting all
-documents by finish time interleaves the sources in the proportions wanted at
-every point, and cutting that order at the total budget gives the mix.
+documents by virtual time interleaves the sources in the proportions wanted at
+every point, and cutting that order at the total budget gives the mix. As halves
+count, the document at which a source passes its target is taken or left by
+what comes nearer to the target.
 
 Only ids and sizes are sorted. Running totals use range partitions with one
 offset a slice, so a source that holds most documents is spread over many tasks.
@@ -93,24 +95,23 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes: int =
     queued = _running_total(entries, ["source"], ["turn", "doc_id", "version"], "length", "sent")
     queued = queued.join(targets, F.col("source").eqNullSafe(F.col("_name"))).drop("_name")
 
-    def finish(number: Column) -> Column:
-        return F.struct(
-            ((number * F.col("source_size") + F.col("sent")) / F.col("target")).alias("finish"), "turn", "doc_id", "version", "source"
-        )
+    def place(number: Column) -> Column:
+        half_sent = number * F.col("source_size") + F.col("sent") - F.col("length") / 2
+        return F.struct((half_sent / F.col("target")).alias("time"), "turn", "doc_id", "version", "source")
 
     turns = (
         queued.where("length > 0")
         .select("length", F.explode(F.sequence(F.lit(0), F.lit(passes - 1))).alias("number"), *_KEY, "turn", "source_size", "sent", "target")
-        .select("length", finish(F.col("number")).alias("place"))
+        .select("length", place(F.col("number")).alias("place"))
     )
     budget = sizes.agg(F.sum("source_size").alias("budget"))
     last = (
         _running_total(turns, [], ["place"], "length", "total")
         .crossJoin(F.broadcast(budget))
-        .where("total <= budget")
+        .where("total - length / 2 <= budget")
         .agg(F.max("place").alias("last"))
     )
-    taken = sum((F.when(finish(F.lit(n)) <= F.col("last"), 1).otherwise(0) for n in range(passes)), F.lit(0))
+    taken = sum((F.when(place(F.lit(n)) <= F.col("last"), 1).otherwise(0) for n in range(passes)), F.lit(0))
     return queued.crossJoin(F.broadcast(last)).select(
         *_KEY, "size", "source_size", "target", F.when(F.col("size") > 0, taken).otherwise(0).alias("times")
     )

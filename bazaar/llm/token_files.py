@@ -33,7 +33,7 @@ DICTIONARY_TEXTS = 2_000
 DICTIONARY_TEXT_CHARS = 10_000
 DICTIONARY_BYTES = 64 << 10
 # Words whose ids a task remembers.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 500_000
 LEVEL = 3
 
 BLOCK_FIELDS = """shard int, first_token long, n_tokens long, dictionary string, width int,
@@ -63,12 +63,23 @@ class Encoder:
             and not before.add_prefix_space
             and [w for w, _ in before.pre_tokenize_str("a b")] == ["a", "Ġb"]
         )
+        # Tokens that begin with a space; in a plain text, those that begin a word.
+        self._after_space = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
+        self._after_space[[i for token, i in self._tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
         self._ids: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         kind = f"<u{self.width}"
         return [np.array(e.ids, dtype=kind).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of words that follow a space, encoded as one text."""
+        if not words:
+            return []
+        data = self._encode([" " + " ".join(words)])[0]
+        starts = (np.flatnonzero(self._after_space[np.frombuffer(data, dtype=f"<u{self.width}")]) * self.width).tolist()
+        return [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]
+
     def _is_plain(self, text: str) -> bool:
         return self._by_word and not any(s in text for s in self._special) and not _SPACE_RUN.search(text)
 
@@ -81,7 +92,7 @@ class Encoder:
         # All words but a text's first follow a space.
         first = dict.fromkeys(w[0] for w in words.values())
         new = list(set().union(*(w[1:] for w in words.values())).difference(self._ids)) if words else []
-        self._ids.update(zip(new, self._encode([" " + w for w in new])))
+        self._ids.update(zip(new, self._encode_words(new), strict=True))
         first = dict(zip(first, self._encode(list(first))))
         for i, w in words.items():
             out[i] = first[w[0]] + b"".join(map(self._ids.__getitem__, w[1:]))
@@ -228,6 +239,25 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_document(spark: SparkSession, folder: str, doc_id: int) -> list[np.ndarray]:
+    """The ids of one document (of each, if several share the id), without its neighbours.
+
+    The offsets cut its frame out of the block, and only that is decompressed.
+    """
+    blocks = spark.read.parquet(f"{folder}/blocks").where(F.array_contains("doc_ids", doc_id))
+    places = blocks.select("dictionary", "width", "frames", F.arrays_zip("doc_ids", "offsets", F.expr(
+        "transform(offsets, (o, i) -> coalesce(get(offsets, i + 1), length(frames)))").alias("ends")).alias("places"))
+    place = F.explode(F.filter("places", lambda p: p["doc_ids"] == doc_id)).alias("p")
+    frames = places.select("dictionary", "width", "frames", place).select(
+        "dictionary", "width", F.substring("frames", (F.col("p.offsets") + 1).cast("int"), (F.col("p.ends") - F.col("p.offsets")).cast("int")).alias("frame")
+    )
+    dictionaries = {r.name: bytes(r.content) for r in spark.read.parquet(f"{folder}/dictionary").collect()}
+    return [
+        np.frombuffer(zstandard.ZstdDecompressor(**_codec(dictionaries[r.dictionary])).decompress(bytes(r.frame)), dtype=f"<u{r.width}")
+        for r in frames.collect()
+    ]
+
+
 def default_tokenizer() -> str:
     """The 50k byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -224,6 +225,19 @@ def test_token_files_round_trip(spark):
     assert sorted(map(tuple, token_files.tokenise(docs(spark, texts), path).collect())) == tokens
 
 
+def test_one_document_is_read_alone(spark, tmp_path):
+    path = token_files.default_tokenizer()
+    texts = ["one", "two words", "", "the third, long one " * 50]
+    table = docs(spark, texts).union(docs(spark, ["same id"], first=1))
+    token_files.write_token_files(table, str(tmp_path / "tokens"), path)
+    whole = Tokenizer.from_file(path)
+
+    def found(doc_id):
+        return sorted(whole.decode(ids[:-1].tolist()) for ids in token_files.read_document(spark, str(tmp_path / "tokens"), doc_id))
+
+    assert [found(i) for i in (0, 1, 2, 3, 9)] == [["one"], ["same id", "two words"], [""], [texts[3]], []]
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(2)
     rows = [(i, "w " * rng.randint(0, 9), s) for i, s in enumerate(["a"] * 900 + ["b"] * 90 + [None] * 300)]
@@ -240,6 +254,30 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_sources(table).columns == table.columns
 
 
+def test_each_source_comes_within_half_a_document(spark):
+    # Few long documents in most sources.
+    rng = random.Random(4)
+    rows = [(i, "w " * rng.randint(200, 2000), f"s{min(i % 40, 8)}") for i in range(400)]
+    plan = mixing.plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    plan["taken"] = plan["size"] * plan.times
+    by_source = plan.groupby("source").agg(taken=("taken", "sum"), target=("target", "first"), largest=("size", "max"))
+    assert (abs(by_source.taken - by_source.target) <= 0.5 * by_source.largest + 0.01 * by_source.target).all()
+
+
+def test_main_text_of_broken_tags():
+    def found(page):
+        return main_text.main_text(page, main_text.PageModel({}, {}))
+
+    assert found("<p title=it's>Some text. It's more <b>bold</b> end</p>") == "Some text. It's more bold end"
+    assert found('<p><a href="x"">First link</a> and <i title="a > b">text</i></p>') == "First link and text"
+    assert found("<p>1 < 2 and a<b title=x=\"y>z</b></p><!-- never closed") == "1 < 2 and az"
+    begin = time.perf_counter()
+    for broken in ("<a ", "<!", "</", "<script ", "<div>", "</ul>", '<a b="', "<"):
+        found(broken * 200_000)
+    found("<div>" * 100_000 + "</ul>" * 100_000)
+    assert time.perf_counter() - begin < 30
+
+
 def test_main_text_of_a_page():
     page = """<head><title>T</title></head><body><header>Site</header><nav><a>Home</a></nav>
       <article class=x><h1>Head &amp;amp; line</h1><p>Some <b>bold</b>er\n text<br>here &lt;p&gt;<script>no("<p>")</script>
