@@ -34,11 +34,11 @@ COVERED_PERCENT = 50
 TOP = 2000
 UNKNOWN = "und"
 
-# The bitmap of frequent words and pairs has 2**BITMAP_BITS bits (32 MB). With more
+# The bitmap of frequent words and pairs has 2**BITMAP_BITS bits (16 MB). With more
 # than some 10**8 frequent ones it holds back less, but never loses a phrase.
-BITMAP_BITS = 28
+BITMAP_BITS = 27
 # N-grams that a task counts at once.
-HELD_GRAMS = 1 << 20
+HELD_GRAMS = 1 << 18
 
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _SECOND_BYTES = mix(np.arange(1, 257, dtype=U64) * U64(0x165667B19E3779F9))
