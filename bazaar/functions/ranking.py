@@ -79,6 +79,64 @@ def ntile(rank: str | Column, count: str | Column, tiles: int = 5) -> Column:
     return F.when(i <= big, first).otherwise(rest).cast("int")
 
 
+_LAST = (1 << 63) - 1
+# Ranks of a quantile sketch are off by at most one row in so many.
+_SKETCH_ACCURACY = 10_000
+
+
+def add_tiles(df: DataFrame, tie: str, orders: dict[str, tuple[str, bool]], tiles: int = 5) -> DataFrame:
+    """Add the tile numbers of several orders at once, each as SQL ``NTILE(tiles)``.
+
+    ``orders`` maps a new column to (whole-number column, ascending); NULLs come
+    last and ties go by ``tie``. A sketch of each order brackets the rows at which
+    its tiles end, and one more aggregate counts the rows before each bracket.
+    Only rows inside the brackets are ranked; all others take their tile from a
+    comparison with the last rows of the tiles.
+    """
+    df = reliable_checkpoint(df)
+    rows = df.count()
+    ends = [t * (rows // tiles) + min(t, rows % tiles) for t in range(1, tiles)]
+    if not rows:
+        return df.select("*", *[F.lit(None).cast("int").alias(out) for out in orders])
+
+    def place(column: str, ascending: bool) -> Column:
+        value = F.col(column).cast("long")
+        return F.struct(
+            F.coalesce(value if ascending else -value, F.lit(_LAST)).alias("value"),
+            F.col(tie).isNull().alias("untied"), F.coalesce(tie, F.lit("")).alias("tie"),
+        )
+
+    places = {out: place(*order) for out, order in orders.items()}
+    room = 2 / _SKETCH_ACCURACY + 2 / rows
+    levels = [min(1.0, max(0.0, end / rows + side * room)) for end in ends for side in (-1, 1)]
+    sketched = df.agg(*[F.percentile_approx(p["value"], levels, _SKETCH_ACCURACY).alias(out) for out, p in places.items()]).first()
+    brackets = [(out, t, sketched[out][2 * t], sketched[out][2 * t + 1]) for out in orders for t in range(tiles - 1)]
+    inside = [places[out]["value"].between(low, high) for out, _, low, high in brackets]
+    counts = df.agg(
+        *[F.count_if(places[out]["value"] < low) for out, _, low, _ in brackets], *[F.count_if(c) for c in inside]
+    ).first()
+    # The brackets stand one after the other in a single ranking.
+    bracketed = df.select(F.explode(F.filter(F.array(*[
+        F.when(c, F.struct(F.lit(i).alias("bracket"), places[out].alias("place"))) for i, (c, (out, *_)) in enumerate(zip(inside, brackets))
+    ]), lambda b: b.isNotNull())).alias("b")).select("b.*")
+    wanted, before = {}, 0
+    for i, (_, t, _, _) in enumerate(brackets):
+        if ends[t]:
+            wanted[before + ends[t] - counts[i]] = i
+        before += counts[len(brackets) + i]
+    ranked = global_rank(bracketed, [F.col("bracket"), F.col("place")])
+    # The last row of each tile but the last, for each order.
+    found = ranked.where(F.col("rank").isin(list(wanted))).collect()
+    last = {
+        r.bracket: F.struct(F.lit(r.place.value).cast("long").alias("value"), F.lit(r.place.untied).alias("untied"), F.lit(r.place.tie).alias("tie"))
+        for r in found
+    }
+    first = dict.fromkeys(orders, F.lit(1))
+    for i, (out, *_) in enumerate(brackets):
+        first[out] = first[out] + (places[out] > last[i]).cast("int")
+    return df.select("*", *[tile.cast("int").alias(out) for out, tile in first.items()])
+
+
 def cumulative_at_or_above(
     df: DataFrame,
     value_col: str,

@@ -152,27 +152,23 @@ def read_current_lines(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def dedupe_within_files(order_lines: DataFrame) -> DataFrame:
-    """Order lines with rows identical in every column removed.
+    """Order lines with rows identical in every column kept once, and ``copies``,
+    how often each stood there.
 
     source_file is a column, so only repeats within one file go; the same line
     loaded from two files stays twice.
     """
-    return order_lines.dropDuplicates()
+    return order_lines.groupBy(*order_lines.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def dedupe_report(order_lines: DataFrame) -> DataFrame:
-    """Per source_file: rows in, distinct rows out, and rows removed."""
-    rows_in = order_lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_in"))
-    rows_out = dedupe_within_files(order_lines).groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows_out")
-    )
-    joined = rows_in.join(rows_out, rows_in["source_file"].eqNullSafe(rows_out["source_file"]), "left")
-    return joined.select(
-        rows_in["source_file"],
-        "rows_in",
-        F.coalesce("rows_out", F.lit(0)).cast("long").alias("rows_out"),
-        (F.col("rows_in") - F.coalesce("rows_out", F.lit(0))).cast("long").alias("removed"),
-    ).orderBy("source_file")
+def dedupe_report(deduplicated: DataFrame) -> DataFrame:
+    """Per source_file: rows in, distinct rows out, and rows removed.
+
+    Takes the deduplicated lines with their ``copies``, so the loads themselves
+    aren't read again.
+    """
+    counts = deduplicated.groupBy("source_file").agg(F.sum("copies").alias("rows_in"), F.count(F.lit(1)).alias("rows_out"))
+    return counts.withColumn("removed", F.col("rows_in") - F.col("rows_out")).orderBy("source_file")
 
 
 DEDUPE_REPORT_SQL = """
@@ -184,12 +180,9 @@ FROM i JOIN o ON i.source_file IS NOT DISTINCT FROM o.source_file ORDER BY 1
 
 
 def write_deduplicated(order_lines: DataFrame, path: str) -> DataFrame:
-    """Write the deduplicated lines to ``path`` (a new path) and return the total rows removed."""
+    """Write the deduplicated lines to ``path`` (a new path) and return them as written."""
     dedupe_within_files(order_lines).write.parquet(path)
-    spark = order_lines.sparkSession
-    kept = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("kept"))
-    total = order_lines.agg(F.count(F.lit(1)).alias("total"))
-    return total.crossJoin(kept).select((F.col("total") - F.col("kept")).alias("removed"))
+    return order_lines.sparkSession.read.parquet(path)
 
 
 # --- late arrivals ----------------------------------------------------------------

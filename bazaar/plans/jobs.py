@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bazaar.operators import (
     alerts,
@@ -271,10 +272,10 @@ def current_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the deduplicated lines under the shared work folder and report,
     per source file, the rows in, rows kept and rows removed."""
-    lines = _orders(spark, folder)
-    removed = quality.write_deduplicated(lines, f"{work_folder(spark, 'deduplicated-order-lines')}/lines").first()[0]
-    LOG.info("order_lines: %d duplicate rows removed", removed)
-    return quality.dedupe_report(lines)
+    written = quality.write_deduplicated(_orders(spark, folder), f"{work_folder(spark, 'deduplicated-order-lines')}/lines")
+    report = quality.dedupe_report(written)
+    LOG.info("order_lines: %d duplicate rows removed", report.agg(F.coalesce(F.sum("removed"), F.lit(0))).first()[0])
+    return report
 
 
 def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:

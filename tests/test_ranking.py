@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from bazaar.functions.ranking import cumulative_at_or_above, global_rank, ntile
+from bazaar.functions.ranking import add_tiles, cumulative_at_or_above, global_rank, ntile
 
 
 def _rows(n: int, seed: int):
@@ -47,3 +47,18 @@ def test_cumulative_matches_range_window(spark, partitions):
     joined = mine.join(builtin, "product")
     assert joined.count() == 300
     assert joined.where(~F.col("cum").eqNullSafe(F.col("cum0"))).count() == 0
+
+
+@pytest.mark.parametrize("rows", [0, 1, 3, 7, 5000])
+def test_tiles_of_several_orders_match_ntile(spark, rows):
+    table = spark.range(rows).select(
+        F.when(F.col("id") % 11 > 0, F.xxhash64("id") % 1000).alias("spread"),
+        # Most rows tie.
+        F.greatest(F.lit(1), F.col("id") % 50 - 45).alias("tied"),
+        F.when(F.col("id") > 0, F.sha2(F.col("id").cast("string"), 256)).alias("name"),
+    )
+    found = add_tiles(table, "name", {"up": ("spread", True), "down": ("spread", False), "same": ("tied", False)})
+    name = F.col("name").asc_nulls_last()
+    for out, order in (("up", F.col("spread").asc_nulls_last()), ("down", F.col("spread").desc_nulls_last()), ("same", F.col("tied").desc())):
+        assert found.where(F.col(out).isNull()).count() == 0
+        assert found.withColumn("sql", F.ntile(5).over(Window.orderBy(order, name))).where(F.col(out) != F.col("sql")).count() == 0

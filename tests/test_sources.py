@@ -74,7 +74,6 @@ def test_validation_and_dedupe_write_their_tables(spark):
     assert clean.columns == lines.columns
     counts = {r["reason"]: r["rows"] for r in result.counts.collect()}
     assert sum(counts.values()) == quality.validate_order_lines(lines).count()
-    removed = quality.write_deduplicated(lines, f"{folder}/dedup").collect()[0]["removed"]
-    report = quality.dedupe_report(lines).agg(F.sum("removed")).collect()[0][0]
-    assert removed == report
-    assert spark.read.parquet(f"{folder}/dedup").count() == lines.count() - removed
+    written = quality.write_deduplicated(lines, f"{folder}/dedup")
+    removed = quality.dedupe_report(written).agg(F.sum("removed")).collect()[0][0]
+    assert removed > 0 and written.count() == lines.distinct().count() == lines.count() - removed
