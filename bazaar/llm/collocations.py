@@ -1,14 +1,15 @@
 """Collocations: phrases whose words stand together far more often than apart.
 
 Every n-gram gets a Rabin-Karp fingerprint, all of a block of text at once from
-running sums of a polynomial over its word hashes. Two passes over the texts
+running sums of a polynomial over its word hashes. Three passes over the texts
 keep the shuffles small:
 
 1. Words and pairs are counted by fingerprint alone. Those that reach the
    minimum count are marked in a bitmap of fixed size.
-2. Only n-grams made of marked pairs are shuffled again, now with a second
-   fingerprint and the place of an occurrence. The pair of fingerprints tells
-   phrases apart that share one of them.
+2. Longer n-grams made of marked pairs are counted and marked in the same way.
+3. Only marked n-grams are shuffled again, now with a second fingerprint and the
+   place of an occurrence. The pair of fingerprints tells phrases apart that
+   share one of them.
 
 The text of a phrase is read once, at its place, and only if it is frequent;
 text that doesn't give both fingerprints again is rejected. Parts of a phrase
@@ -71,25 +72,37 @@ def _blocks(batches):
             yield block, lang[rows], doc[rows]
 
 
-def _count_pairs(batches):
-    """Fingerprints of words and pairs with their counts, repeated for each part of a task."""
-    held, size = [], 0
+def _count(lengths: range, pairs: np.ndarray | None = None):
+    """Fingerprints of n-grams with their counts, repeated for each part of a task.
 
-    def counted():
+    With a bitmap of ``pairs``, only n-grams whose pairs are all marked.
+    """
+
+    def counted(held):
         fp, n = np.unique(np.concatenate(held), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(fp.view(np.int64)), pa.array(n)], names=["fp", "n"])
 
-    for block, lang, _ in _blocks(batches):
-        room, lang = _room(block), lang[block.document_of_word()]
-        for length in (1, 2):
-            at = np.flatnonzero(room >= length)
-            held.append(_fingerprints(block.hashes, at, at + length, lang[at], 0))
-            size += len(at)
-        if size >= HELD_GRAMS:
-            yield counted()
-            held, size = [], 0
-    if size:
-        yield counted()
+    def run(batches):
+        held, size = [], 0
+        for block, lang, _ in _blocks(batches):
+            room, lang = _room(block), lang[block.document_of_word()]
+            if pairs is not None:
+                at = np.flatnonzero(room >= 2)
+                frequent = np.zeros(len(room), dtype=bool)
+                frequent[at] = _marked(pairs, _fingerprints(block.hashes, at, at + 2, lang[at], 0))
+            for length in lengths:
+                at = np.flatnonzero(room >= length)
+                for i in range(length - 1 if pairs is not None else 0):
+                    at = at[frequent[at + i]]
+                held.append(_fingerprints(block.hashes, at, at + length, lang[at], 0))
+                size += len(at)
+            if size >= HELD_GRAMS:
+                yield counted(held)
+                held, size = [], 0
+        if size:
+            yield counted(held)
+
+    return run
 
 
 def _bitmap(fingerprints: DataFrame) -> np.ndarray:
@@ -139,19 +152,11 @@ def _locate(bitmap: np.ndarray, longest: int):
                 words[some], doc[some], none, none,
             ))
             begins = block.edges[owner]
-            pairs = np.zeros(len(room), dtype=bool)
             for length in range(1, longest + 1):
                 at = np.flatnonzero(room >= length)
-                if length <= 2:
-                    fp = _fingerprints(block.hashes, at, at + length, lang[owner[at]], 0)
-                    known = _marked(bitmap, fp)
-                    at, fp = at[known], fp[known]
-                    if length == 2:
-                        pairs[at] = True
-                else:
-                    for i in range(length - 1):
-                        at = at[pairs[at + i]]
-                    fp = _fingerprints(block.hashes, at, at + length, lang[owner[at]], 0)
+                fp = _fingerprints(block.hashes, at, at + length, lang[owner[at]], 0)
+                known = _marked(bitmap, fp)
+                at, fp = at[known], fp[known]
                 held.append((
                     fp, _fingerprints(second, at, at + length, lang[owner[at]], 1), np.ones(len(at), dtype=np.int64),
                     doc[owner[at]], block.starts[at] - begins[at], block.ends[at + length - 1] - begins[at],
@@ -205,10 +210,14 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = M
         F.xxhash64("doc_id", lang, text).alias("doc"), lang.alias("lang"), F.xxhash64(lang).alias("lang_hash"), text.alias("text")
     )
     hashed = rows.select("doc", "lang_hash", "text")
-    known = stored(
-        map_batches(hashed, _count_pairs, "fp long, n long").groupBy("fp").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("fp"),
-        "frequent-pairs",
-    )
+
+    def frequent_ones(count) -> DataFrame:
+        counts = map_batches(hashed, count, "fp long, n long").groupBy("fp").agg(F.sum("n").alias("n"))
+        return stored(counts.where(F.col("n") >= min_count).select("fp"), "frequent-ngrams")
+
+    known = frequent_ones(_count(range(1, 3)))
+    if longest > 2:
+        known = known.union(frequent_ones(_count(range(3, longest + 1), _bitmap(known))))
     grams = map_batches(
         hashed, _locate(_bitmap(known), longest), "fp long, second long, n long, doc long, start long, stop long"
     )
