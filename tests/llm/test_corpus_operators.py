@@ -154,8 +154,8 @@ def test_connected_components_of_a_chain(spark):
     assert dict(map(tuple, found)) == dict.fromkeys(range(41), 0) | dict.fromkeys((100, 101, 102), 100)
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 200])
-def test_benchmark_passages(spark, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "step_bytes"), [(1 << 20, 1 << 20), (200, 1 << 20), (200, 500)])
+def test_benchmark_passages(spark, block_bytes, step_bytes):
     texts = made_up_texts(seed=3)
     items = [(1, texts[0]), (10, "one"), (2, texts[12]), (2, texts[12]), (3, None), (4, "..."), (None, texts[20])]
     windows: dict = {}
@@ -175,8 +175,20 @@ def test_benchmark_passages(spark, block_bytes):
         names = sorted(str(x) for x in names if x is not None)
         expected.append((i, len(w), sorted(hit), names, bool(hit) and 20 * len(hit) >= len(w)))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    found = decontaminate.benchmark_hits(docs(spark, texts), benchmark, ["doc_id"], block_bytes=block_bytes).collect()
+    found = decontaminate.benchmark_hits(docs(spark, texts), benchmark, ["doc_id"], block_bytes=block_bytes, step_bytes=step_bytes).collect()
     assert sorted((r.doc_id, r.n_words, sorted(r.hit_words), r["items"], r.contaminated) for r in found) == expected
+    # Each match is verbatim, can't be longer, and together they cover what is hit.
+    by_item = {str(i) if i else None: WORD.findall(lower(t or "")) for i, t in items}
+    for r in found:
+        w, covered = WORD.findall(lower(texts[r.doc_id] or "")), set()
+        for m in r.matches:
+            other = by_item[m["item"]]
+            a, b, n = m.start, m.place, m.length
+            assert w[a : a + n] == other[b : b + n] and n >= min(13, len(other))
+            assert a == 0 or b == 0 or w[a - 1] != other[b - 1]
+            assert a + n == len(w) or b + n == len(other) or w[a + n] != other[b + n]
+            covered.update(range(a, a + n))
+        assert covered == set(r.hit_words)
     clean = decontaminate.remove_contaminated(docs(spark, texts), benchmark)
     assert clean.columns == docs(spark, []).columns
     assert sorted(r.doc_id for r in clean.collect()) == [e[0] for e in expected if not e[4]]
