@@ -2,9 +2,10 @@
 
 Texts that differ in length, or in a hash of their first characters, cannot be
 equal. Documents are therefore grouped by length, the groups that survive by
-prefix hash as well, and only what still has company is hashed in full. Each
-step counts groups with partial aggregates before it shuffles, so a text
-repeated in a third of all rows costs one row per task.
+prefix hash as well, and only what still has company is compared by full hash.
+Texts are hashed where they are read, so only lengths and hashes move. Each step
+counts groups with partial aggregates before it shuffles, so a text repeated in
+a third of all rows costs one row per task.
 """
 
 from __future__ import annotations
@@ -47,10 +48,12 @@ def exact_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame
     text = normalised(F.col("text"))
     keyed = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
-        text.alias("norm"),
-    ).withColumn("n", F.octet_length("norm"))
+        F.octet_length(text).alias("n"),
+        F.xxhash64(F.substring(text, 1, prefix_chars)).alias("prefix"),
+        # Read by the last step alone.
+        F.sha2(text, 256).alias("text_sha256"),
+    )
     same_length = keyed.groupBy("n").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("n")
-    keyed = keyed.withColumn("prefix", F.xxhash64(F.substring("norm", 1, prefix_chars)))
     same_prefix = (
         keyed.groupBy("n", "prefix")
         .agg(F.count(F.lit(1)).alias("rows"))
@@ -60,7 +63,7 @@ def exact_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame
     )
     return (
         keyed.join(same_prefix, ["n", "prefix"], "left_semi")
-        .groupBy(F.sha2("norm", 256).alias("text_sha256"))
+        .groupBy("text_sha256")
         .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .where("group_size > 1")
     )
