@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,26 +65,57 @@ CONTEXT = {
 }
 AGAINST = r"(?i)\b(version|isbn|issn|doi|invoice|order|page|pages|serial|model|part|article|id|no)\b"
 CONTEXT_CHARS = 40
+# Matches placed one after another before their places are added to the text's.
+RUN = 64
 ROUNDS = 50
 
-_SPANS = "array<struct<start:int,end:int,value:string>>"
+_SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 _VOTES = ("shape", "known", "context")
 _FEATURES = ("size", "separators")
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where lambdas use it for every element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _located(text: Column, found: Column, pattern: str) -> Column:
     """Matches with their places in code points: each begins where the text
-    before it and the earlier matches end."""
-    between = F.split(text, pattern, -1)
+    before it and the earlier matches end.
 
-    def add(done: Column, i: Column) -> Column:
-        start = done["at"] + F.length(F.get(done["between"], i))
-        end = start + F.length(F.get(found, i))
-        span = F.struct(start.alias("start"), end.alias("end"), F.get(found, i).alias("value"))
-        return F.struct(end.alias("at"), done["between"].alias("between"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    Adding a match to an array copies the array. Runs of matches are therefore
+    placed on their own, and whole runs are added up, which keeps long tables of
+    numbers cheap. ``before`` ends where the match begins; it reaches back to the
+    match before the last one at most, as cutting it out of the text would count
+    characters from the text's start.
+    """
+
+    def part(between: Column, value: Column, i: Column) -> Column:
+        gap = F.get(between, i)
+        before = F.concat(F.coalesce(F.concat(F.get(between, i - 1), F.get(found, i - 1)), F.lit("")), gap)
+        return F.struct(F.length(gap).alias("gap"), value.alias("value"), F.right(before, F.lit(CONTEXT_CHARS)).alias("before"))
+
+    def add(done: Column, part: Column) -> Column:
+        start = done["at"] + part["gap"]
+        end = start + F.length(part["value"])
+        span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"), part["before"].alias("before"))
+        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+
+    def place(parts: Column, first: Column) -> Column:
+        run = F.slice(parts, first, F.least(F.lit(RUN), F.size(found) - first + 1))
+        return F.aggregate(run, F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")), add)
+
+    def join(done: Column, run: Column) -> Column:
+        moved = F.transform(
+            run["spans"],
+            lambda s: F.struct((s["start"] + done["at"]).alias("start"), (s["end"] + done["at"]).alias("end"), s["value"], s["before"]),
+        )
+        return F.struct((done["at"] + run["at"]).alias("at"), F.concat(done["runs"], F.array(moved)).alias("runs"))
 
-    first = F.struct(F.lit(0).alias("at"), between.alias("between"), F.array().cast(_SPANS).alias("spans"))
-    located = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), first, add, lambda done: done["spans"])
+    parts = _bound(F.split(text, pattern, -1), lambda between: F.transform(found, lambda value, i: part(between, value, i)))
+    runs = _bound(parts, lambda p: F.transform(F.sequence(F.lit(1), F.size(found), F.lit(RUN)), lambda first: place(p, first)))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("runs"))
+    located = F.aggregate(runs, start, join, lambda done: F.flatten(done["runs"]))
     return F.when(F.size(found) > 0, located).otherwise(F.array().cast(_SPANS))
 
 
@@ -106,10 +138,9 @@ def _vote(yes: Column, no: Column) -> Column:
     return F.when(yes, "y").when(no, "n").otherwise("-")
 
 
-def _proposal(kind: str, text: Column, span: Column, strict: bool) -> Column:
+def _proposal(kind: str, span: Column, strict: bool) -> Column:
     """A span with the labelers' votes and the classifier's features."""
-    value = span["value"]
-    before = F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS + 1, F.lit(1)), F.least(span["start"], F.lit(CONTEXT_CHARS)))
+    value, before = span["value"], span["before"]
     if kind in ("card", "phone"):
         count = F.length(_digits(value))
         shape = _vote(count.isin(10, 11, 15, 16), ~count.between(9, 16))
@@ -159,8 +190,8 @@ def propose(docs: DataFrame, carry: list[str]) -> DataFrame:
             f"l_{kind}", lambda s: ~F.exists("certain", lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"]))
         )
         proposals += [
-            F.transform(f"s_{kind}", lambda s: _proposal(kind, text, s, True)),
-            F.transform(free, lambda s: _proposal(kind, text, s, False)),
+            F.transform(f"s_{kind}", lambda s: _proposal(kind, s, True)),
+            F.transform(free, lambda s: _proposal(kind, s, False)),
         ]
     return rows.withColumn("certain", certain).select(*kept, F.concat(*proposals).alias("proposals")).toDF(*carry, "proposals")
 

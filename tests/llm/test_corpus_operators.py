@@ -371,6 +371,18 @@ def test_personal_data(spark):
     }
 
 
+def test_personal_data_in_a_long_table_of_numbers(spark):
+    # Made-up addresses among other numbers.
+    rng = random.Random(3)
+    lines = [f"{rng.randrange(10**6)} é 10.0.{i % 256}.{i % 200} {rng.randrange(10**9)}" for i in range(5_000)]
+    text = "\n".join(lines)
+    begin = time.perf_counter()
+    [row] = personal_data.find_personal_data(docs(spark, [text]), ["doc_id"]).collect()
+    assert time.perf_counter() - begin < 60
+    found = [(s.start, s.end) for s in row.spans if s.strict and s.kind == "ip"]
+    assert found == [m.span() for m in re.finditer(r"10\.0\.[0-9]+\.[0-9]+", text)]
+
+
 def test_labelers_that_agree_are_trusted():
     chance = personal_data.estimate({("y", "y", "y"): 50, ("n", "n", "n"): 50, ("y", "n", "-"): 5})
     assert chance["y", "y", "y"] > 0.9 > 0.1 > chance["n", "n", "n"]
