@@ -12,6 +12,7 @@ import pytest
 from conftest import assert_same_rows, data_dir, spark_rows
 
 from bazaar.operators import campaigns, conform, quality, trends
+from bazaar.plans import jobs
 from bazaar.sources import exports, tables
 from bazaar.streaming import jobs as streams
 
@@ -131,6 +132,12 @@ def test_export_streams_take_each_file_once(spark):
     assert ingested.select("file_id", "record_no").distinct().count() == batch.count()
 
 
+def test_ingest_job_reads_exports_by_the_shops_header_names(spark):
+    folder = data_dir("sf0.001")
+    streamed = streams.stream_ingest_export_files(spark, folder)
+    assert_same_rows(spark_rows(streamed), spark_rows(jobs.ingest_export_files(spark, folder)))
+
+
 def test_cancellation_rate_matches_sql(spark, chunks):
     from conftest import duck_connection, duck_rows
 
