@@ -156,9 +156,12 @@ def dedupe_within_files(order_lines: DataFrame) -> DataFrame:
     how often each stood there.
 
     source_file is a column, so only repeats within one file go; the same line
-    loaded from two files stays twice.
+    loaded from two files stays twice. Rows are placed by their content before
+    they are counted: few repeat, so counting them where they are read would
+    only hold almost all rows of a task in memory.
     """
-    return order_lines.groupBy(*order_lines.columns).agg(F.count(F.lit(1)).alias("copies"))
+    placed = order_lines.repartition(*order_lines.columns)
+    return placed.groupBy(*order_lines.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def dedupe_report(deduplicated: DataFrame) -> DataFrame:

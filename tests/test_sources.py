@@ -77,3 +77,13 @@ def test_validation_and_dedupe_write_their_tables(spark):
     written = quality.write_deduplicated(lines, f"{folder}/dedup")
     removed = quality.dedupe_report(written).agg(F.sum("removed")).collect()[0][0]
     assert removed > 0 and written.count() == lines.distinct().count() == lines.count() - removed
+
+
+def test_repeats_are_counted_only_where_equal_rows_meet(spark):
+    from bazaar.operators import quality
+
+    lines = tables.order_lines(spark, data_dir("sf0.001"))
+    plan = quality.dedupe_within_files(lines)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange", 1)
+    assert "HashAggregate" in above
+    assert "Aggregate" not in below
