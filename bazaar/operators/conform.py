@@ -3,7 +3,7 @@
 Each export's header is matched once against a vocabulary of known header
 names, giving the position of the source column for every canonical field.
 The records then take their canonical cells by position, so conforming is a
-projection on the exploded records: no join and no shuffle.
+projection on the records: no join and no shuffle.
 
 Matching modes:
 
@@ -28,8 +28,9 @@ out of profit).
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -43,7 +44,7 @@ from bazaar.operators.vocabulary import (
     Vocabulary,
     complete,
 )
-from bazaar.sources.exports import parse_export_headers, parse_exports
+from bazaar.sources.exports import read_headers, read_records
 
 COST_SHARE_OF_PRICE = 0.60
 
@@ -139,55 +140,43 @@ def match_headers(headers: list[str], vocabulary: Vocabulary, mode: str = "stric
     raise ValueError(f"unknown matching mode {mode!r}")
 
 
-_MATCH = StructType(
-    [
-        StructField("positions", ArrayType(IntegerType())),
-        StructField("kinds", ArrayType(StringType())),
-    ]
-)
+def field_names(vocabulary: Vocabulary) -> list[str]:
+    return [name for name, _ in vocabulary]
 
 
-def _matcher(vocabulary: Vocabulary, mode: str):
-    @F.pandas_udf(_MATCH)
-    def match(headers: pd.Series) -> pd.DataFrame:
-        positions, kinds = [], []
-        for header in headers:
-            chosen = match_headers(list(header), vocabulary, mode)
-            positions.append([None if p is None else p + 1 for p, _ in chosen])
-            kinds.append([k for _, k in chosen])
-        return pd.DataFrame({"positions": positions, "kinds": kinds})
+_FILE = ("file_id", "file_name", "uploaded_at")
+_POSITIONS = pa.list_(pa.int32())
+_MATCHED = pa.struct({"header": pa.list_(pa.string()), "positions": _POSITIONS, "kinds": pa.list_(pa.string())})
+_MATCHED_TYPE = StructType([
+    StructField("header", ArrayType(StringType())),
+    StructField("positions", ArrayType(IntegerType())),
+    StructField("kinds", ArrayType(StringType())),
+])
 
-    return match
 
+def _matcher(vocabulary: Vocabulary, mode: str) -> Callable[[list[str]], dict]:
+    """A function from header cells to the 1-based position and kind of match of every field."""
 
-def field_names(vocabulary: Vocabulary) -> list[str]:
-    return [name for name, _ in vocabulary]
+    def match(header: list[str]) -> dict:
+        chosen = match_headers(header, vocabulary, mode)
+        return {"header": header, "positions": [None if p is None else p + 1 for p, _ in chosen], "kinds": [k for _, k in chosen]}
+
+    return match
 
 
 def map_exports(files: DataFrame, vocabulary: Vocabulary = CANONICAL_NAMES, mode: str = "strict") -> DataFrame:
-    """Parsed readable exports with the matched header position of every field."""
-    parsed = parse_exports(files)
-    matched = parsed.withColumn("_m", _matcher(vocabulary, mode)(F.col("header")))
-    return matched.select(
-        "file_id",
-        "file_name",
-        "uploaded_at",
-        "header",
-        "records",
-        F.col("_m.positions").alias("positions"),
-        F.col("_m.kinds").alias("kinds"),
-    )
+    """Records of readable exports with the matched header position of every field."""
+    match = _matcher(vocabulary, mode)
+    records = read_records(files, _FILE, lambda header: pa.scalar(match(header)["positions"], _POSITIONS), ArrayType(IntegerType()))
+    return records.withColumnRenamed("header", "positions")
 
 
 def map_headers(files: DataFrame, vocabulary: Vocabulary = CANONICAL_NAMES, mode: str = "strict") -> DataFrame:
     """Readable exports' header cells with the matched position of every field,
     reading only the first record of each file."""
-    parsed = parse_export_headers(files)
-    matched = parsed.withColumn("_m", _matcher(vocabulary, mode)(F.col("header")))
-    return matched.select(
-        "file_id", "file_name", "uploaded_at", "header",
-        F.col("_m.positions").alias("positions"), F.col("_m.kinds").alias("kinds"),
-    )
+    match = _matcher(vocabulary, mode)
+    matched = read_headers(files, _FILE, lambda header: pa.scalar(match(header), _MATCHED), _MATCHED_TYPE)
+    return matched.select(*_FILE, "header.*")
 
 
 def mapping_report(files: DataFrame, vocabulary: Vocabulary = CANONICAL_NAMES, mode: str = "strict") -> DataFrame:
@@ -226,30 +215,17 @@ def conform_exports(files: DataFrame, vocabulary: Vocabulary = CANONICAL_NAMES,
     the cell is a missing-value token), and ``fields_found``, the fields the
     export's header provides. Exports whose header matches no field are left out.
     """
-    mapped = map_exports(files, vocabulary, mode)
     names = field_names(vocabulary)
-    found = F.filter(
-        F.arrays_zip(F.array(*[F.lit(n) for n in names]).alias("f"), F.col("positions").alias("p")),
-        lambda x: x["p"].isNotNull(),
-    )
-    usable = mapped.withColumn("fields_found", F.transform(found, lambda x: x["f"])).where(
-        F.size("fields_found") > 0
-    )
-    records = usable.select(
-        "file_id",
-        F.col("file_name").alias("source_file"),
-        "uploaded_at",
-        "positions",
-        "fields_found",
-        F.posexplode("records").alias("_pos", "cells"),
-    )
+    position = [F.col("positions")[i] for i in range(len(names))]
+    found = F.array_compact(F.array(*[F.when(p.isNotNull(), name) for p, name in zip(position, names)]))
+    records = map_exports(files, vocabulary, mode).where(F.exists("positions", lambda p: p.isNotNull()))
     return records.select(
         "file_id",
-        "source_file",
+        F.col("file_name").alias("source_file"),
         "uploaded_at",
-        (F.col("_pos") + 1).cast("long").alias("record_no"),
-        *[_cell(F.col("positions")[i]).alias(name) for i, name in enumerate(names)],
-        "fields_found",
+        "record_no",
+        *[_cell(p).alias(name) for p, name in zip(position, names)],
+        found.alias("fields_found"),
     )
 
 

@@ -7,22 +7,24 @@ Windows line ends, blank and footer lines.
 
 Classification and header splitting are built-in column expressions. Splitting
 a file into records needs a left-to-right scan that tracks whether the reader
-is inside quotes; that scan runs as an Arrow-batched pandas UDF, one file per
-value, so every file is parsed on an executor in parallel and no file passes
-through the driver. A single file is never split across tasks, which bounds
-the work of one task by the size of the largest upload.
+is inside quotes. That scan gets a file line by line and hands its records on in
+small batches, so a task's memory doesn't grow with the number or size of its
+files. A single file is never split across tasks, which bounds the work of one
+task by the size of the largest upload.
 """
 
 from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice, takewhile
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType
 
 LOG = logging.getLogger(__name__)
 
@@ -165,15 +167,6 @@ def trim_headers(files: DataFrame) -> DataFrame:
 
 # --- records ---------------------------------------------------------------------
 
-_PARSED = StructType(
-    [
-        StructField("delimiter", StringType()),
-        StructField("header", ArrayType(StringType())),
-        StructField("records", ArrayType(ArrayType(StringType()))),
-    ]
-)
-
-
 # From inside a quoted cell to the quote that closes it; doubled quotes don't.
 _CLOSING_QUOTE = re.compile(r'[^"]*+(?:""[^"]*+)*+"')
 
@@ -198,27 +191,33 @@ def ends_in_quotes(line: str, quoted: bool, delimiter: str) -> bool:
             return False
 
 
-def iter_records(text: str) -> Iterator[str]:
-    """Records of a delimited text: lines joined while a quoted cell is open.
+def join_lines(lines: Iterable[str]) -> Iterator[str]:
+    """Records of a delimited text, given line by line: lines are joined while a quoted cell is open.
 
     Records end at LF or CRLF outside double quotes; a CR before the LF is
     dropped. Blank records are skipped. If a quote is never closed, the lines
-    from there on are records of their own.
+    from there on are records of their own; only they are held until the end.
     """
-    lines = text.removeprefix(BOM).split("\n")
-    delimiter = choose_delimiter(next((line for line in lines if line.strip()), ""))
-    first, quoted = 0, False
-    for i, line in enumerate(lines):
+    delimiter, begun, quoted = None, [], False
+    for line in lines:
+        if delimiter is None:
+            if not line.strip():
+                continue
+            delimiter = choose_delimiter(line)
+        begun.append(line)
         if quoted or '"' in line:
             quoted = ends_in_quotes(line.removesuffix("\r"), quoted, delimiter)
-            if quoted and i == len(lines) - 1:
-                yield from filter(str.strip, (part.removesuffix("\r") for part in lines[first:]))
-                return
         if not quoted:
-            record = "\n".join(lines[first : i + 1]).removesuffix("\r")
-            first = i + 1
+            record = "\n".join(begun).removesuffix("\r")
+            begun.clear()
             if record.strip():
                 yield record
+    yield from filter(str.strip, (line.removesuffix("\r") for line in begun))
+
+
+def iter_records(text: str) -> Iterator[str]:
+    """Records of a whole delimited text (see ``join_lines``)."""
+    return join_lines(text.removeprefix(BOM).split("\n"))
 
 
 def split_records(text: str) -> list[str]:
@@ -263,73 +262,84 @@ def parse_delimited(text: str | None) -> dict | None:
     }
 
 
-def _parsed_once(parse: Callable) -> Callable:
-    """A column function that runs once a file: a filter on its result isn't
-    moved below it, which would parse every file a second time."""
-    return F.pandas_udf(parse, _PARSED).asNondeterministic()
+# Records handed on together.
+_BATCH_RECORDS = 2000
+_CELLS = pa.list_(pa.string())
 
+# Everything up to the end of the first line with a letter or digit, if no quote stands there.
+_PLAIN_BEGINNING = r'\A[^"\p{L}\p{N}]*+[^"\n]++(?=\n)'
 
-@_parsed_once
-def _parse_contents(contents: pd.Series) -> pd.DataFrame:
-    parsed = [parse_delimited(text) for text in contents]
-    return pd.DataFrame(
-        {
-            "delimiter": [p["delimiter"] if p else None for p in parsed],
-            "header": [p["header"] if p else None for p in parsed],
-            "records": [p["records"] if p else None for p in parsed],
-        }
-    )
 
+def _each_export(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[pa.Scalar], Iterator[str]]]:
+    """The columns and lines of one export after another; a NULL line ends each.
 
-def parse_header(text: str | None) -> dict | None:
-    """Delimiter and header cells of one export's text, reading only its first record."""
-    if text is None:
-        return None
-    first = next(iter_records(text), None)
-    if first is None:
-        return None
-    delimiter = choose_delimiter(first)
-    return {"delimiter": delimiter, "header": split_cells(first, delimiter), "records": None}
-
-
-@_parsed_once
-def _parse_headers(contents: pd.Series) -> pd.DataFrame:
-    parsed = [parse_header(text) for text in contents]
-    return pd.DataFrame(
-        {
-            "delimiter": [p["delimiter"] if p else None for p in parsed],
-            "header": [p["header"] if p else None for p in parsed],
-            "records": [None] * len(parsed),
-        }
-    )
+    Lines that the caller leaves are passed over.
+    """
+    rows = ((batch, i, line) for batch in batches for i, line in enumerate(batch.column(batch.num_columns - 1).to_pylist()))
+    for batch, i, first in rows:
+        rest = takewhile(lambda line: line is not None, (line for _, _, line in rows))
+        yield [column[i] for column in batch.columns[:-1]], chain([first.removeprefix(BOM)], rest)
+        deque(rest, maxlen=0)
 
 
-def parse_export_headers(files: DataFrame) -> DataFrame:
-    """One row per readable text export with its delimiter and header cells only."""
-    text = readable_text_files(files)
-    return text.select(
-        "file_id", "file_name", "uploaded_at", _parse_headers(F.col("content")).alias("_p")
-    ).select("file_id", "file_name", "uploaded_at", "_p.delimiter", "_p.header").where(
-        F.col("header").isNotNull()
-    )
+def _read_lines(
+    files: DataFrame, columns: tuple[str, ...], text: Column, found: StructType, read: Callable[[Iterator[str]], Iterator[list[pa.Array]]]
+) -> DataFrame:
+    """What ``read`` finds in the lines of each readable text export, beside ``columns`` of its file."""
+    exports = readable_text_files(files)
+    lines = exports.select(*columns, F.explode(F.array_append(F.split(text, "\n"), F.lit(None).cast("string"))).alias("_line"))
+    schema = StructType([exports.schema[c] for c in columns] + found.fields)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for about, export in _each_export(batches):
+            for arrays in read(export):
+                same = [pa.repeat(value, len(arrays[0])) for value in about]
+                yield pa.RecordBatch.from_arrays(same + arrays, schema.names)
 
-def parse_exports(files: DataFrame) -> DataFrame:
-    """One row per readable text export with its delimiter, header and records."""
-    text = readable_text_files(files)
-    return text.select(
-        "file_id", "file_name", "uploaded_at", _parse_contents(F.col("content")).alias("_p")
-    ).select("file_id", "file_name", "uploaded_at", "_p.delimiter", "_p.header", "_p.records").where(
-        F.col("header").isNotNull()
-    )
+    return lines.mapInArrow(run, schema)
+
+
+def _as_cells(header: list[str]) -> pa.Scalar:
+    return pa.scalar(header, _CELLS)
+
+
+def read_records(
+    files: DataFrame, columns: tuple[str, ...] = ("file_id",),
+    describe: Callable[[list[str]], pa.Scalar] = _as_cells, described: DataType = ArrayType(StringType()),
+) -> DataFrame:
+    """One row per data record of each readable text export.
+
+    Holds ``columns`` of the file, ``record_no``, ``header`` and ``cells``. The
+    header is given as ``describe`` puts it, which is asked once per file.
+    """
+
+    def read(lines: Iterator[str]) -> Iterator[list[pa.Array]]:
+        records = join_lines(lines)
+        for first in islice(records, 1):
+            delimiter, number = choose_delimiter(first), 1
+            header = describe(split_cells(first, delimiter))
+            while cells := [split_cells(record, delimiter) for record in islice(records, _BATCH_RECORDS)]:
+                yield [pa.array(range(number, number + len(cells)), pa.int64()), pa.repeat(header, len(cells)), pa.array(cells, _CELLS)]
+                number += len(cells)
+
+    found = StructType().add("record_no", LongType()).add("header", described).add("cells", ArrayType(StringType()))
+    return _read_lines(files, columns, F.col("content"), found, read)
+
+
+def read_headers(files: DataFrame, columns: tuple[str, ...], describe: Callable[[list[str]], pa.Scalar], described: DataType) -> DataFrame:
+    """One row per readable text export: ``columns`` of the file and its ``header`` as
+    ``describe`` puts it. Records are left unread."""
+
+    def read(lines: Iterator[str]) -> Iterator[list[pa.Array]]:
+        for first in islice(join_lines(lines), 1):
+            yield [pa.repeat(describe(split_cells(first, choose_delimiter(first))), 1)]
+
+    plain = F.regexp_extract("content", _PLAIN_BEGINNING, 0)
+    text = F.when(plain != "", plain).otherwise(F.col("content"))
+    return _read_lines(files, columns, text, StructType().add("header", described), read)
 
 
 def read_export_rows(files: DataFrame) -> DataFrame:
     """One row per data record of each readable text export: its number in the
     file, the header cells and the record's cells, all as written."""
-    parsed = parse_exports(files)
-    return parsed.select(
-        "file_id", "header", F.posexplode("records").alias("_pos", "cells")
-    ).select(
-        "file_id", (F.col("_pos") + 1).cast("long").alias("record_no"), "header", "cells"
-    )
+    return read_records(files)

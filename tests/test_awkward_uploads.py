@@ -4,14 +4,15 @@ writes. All inputs are made up for the test."""
 from __future__ import annotations
 
 import datetime as dt
+from itertools import islice
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from bazaar.operators import conform, quality
-from bazaar.schema import ORDER_LINES
-from bazaar.sources.exports import parse_delimited
+from bazaar.schema import EXPORT_FILES, ORDER_LINES
+from bazaar.sources.exports import join_lines, parse_delimited
 from bazaar.sources.files import read_export_folder
 from bazaar.sources.versions import VersionedTable
 
@@ -80,3 +81,22 @@ def test_commas_before_one_or_two_last_digits_are_decimal_marks(spark):
     table = spark.createDataFrame([(t,) for t in texts], "text string")
     found = table.select("text", conform.parse_number("text").cast("double")).collect()
     assert dict(map(tuple, found)) == texts
+
+
+def test_records_are_found_before_the_rest_is_read():
+    def lines():
+        yield from ["a,b", '1,"two', 'lines"']
+        raise AssertionError("read too far")
+
+    assert list(islice(join_lines(lines()), 2)) == ["a,b", '1,"two\nlines"']
+
+
+def test_headers_alone_are_those_of_the_whole_text(spark):
+    texts = [
+        "item,sales\n1,2\n", "item,sales", '"item","sales"\n1,2\n', '"it\nem",sales\r\n1,2\n', 'size 5" pipe,item\n1,"2"\n',
+        "\ufeff\n \n item ;sales\r\n1;2\n", ";;\nitem;sales\n", '"item,sales\n1,2\n', ",,\n--\n", "", " \n\n",
+    ]
+    rows = [(i, f"{i}.csv", dt.datetime(2024, 4, 1), text) for i, text in enumerate(texts)]
+    found = conform.map_headers(spark.createDataFrame(rows, EXPORT_FILES).coalesce(1)).collect()
+    expected = {i: parsed["header"] for i, text in enumerate(texts) if (parsed := parse_delimited(text))}
+    assert {r.file_id: r.header for r in found} == expected
