@@ -10,13 +10,16 @@ document can be read without the others. A block names the dictionary it needs.
 
 from __future__ import annotations
 
+import codecs
 import hashlib
+import json
 import os
-import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,23 +35,68 @@ BLOCK_BYTES = 4 << 20
 DICTIONARY_TEXTS = 2_000
 DICTIONARY_TEXT_CHARS = 10_000
 DICTIONARY_BYTES = 64 << 10
-# Words whose ids a task remembers.
-CACHED_WORDS = 500_000
+# Text whose words are encoded together, each distinct one once.
+TOGETHER_BYTES = 16 << 20
 LEVEL = 3
 
 BLOCK_FIELDS = """shard int, first_token long, n_tokens long, dictionary string, width int,
 doc_ids array<long>, lengths array<long>, offsets array<long>, frames binary"""
 
-_SPACE_RUN = re.compile(r" (?:\s|$)")
+# A space before other white space or the end.
+_SPACE_RUN = r" (?:[\s\v\x1c-\x1f\x85\pZ]|$)"
+# Latin letters, digits, ASCII marks but the apostrophe, and single line ends between them.
+_PLAIN_WORD = r"^[!-&(-~À-ÖØ-öø-ʯ]+(?:\n[!-&(-~À-ÖØ-öø-ʯ]+)*$"
+# Plain words that are encoded as one text: longer texts take longer for each word.
+_WORDS_TOGETHER = 64
+
+
+def _byte_kinds() -> bytes:
+    """The kind of each byte: a letter's, digit, mark, space, line end or one that plain words don't have."""
+    kinds = bytearray(b"x" * 256)
+    for byte in range(33, 127):
+        kinds[byte] = ord("a" if chr(byte).isalpha() else "0" if chr(byte).isdigit() else ".")
+    for byte in (*range(0x80, 0xC0), *range(0xC3, 0xCB)):
+        kinds[byte] = ord("a")
+    kinds[ord("'")], kinds[ord(" ")], kinds[ord("\n")] = b"x \n"
+    return bytes(kinds)
+
+
+def _byte_characters() -> str:
+    """The characters that stand for the 256 bytes in a byte-level vocabulary."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return "".join(chr(b if b in shown else next(others)) for b in range(256))
+
+
+_BYTES = _byte_characters()
+
+
+def _merges_alone(definition: str) -> Tokenizer | None:
+    """The tokenizer without its search for word bounds, for plain words.
+
+    That search takes most of the time. It can be left out if no token reaches
+    over a bound, which the vocabulary shows; else there is no such tokenizer.
+    """
+    parts = json.loads(definition)
+    model = parts["model"]
+    changed = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    if model.get("type") != "BPE" or any(model.get(k) for k in changed) or not set(_BYTES) <= model["vocab"].keys():
+        return None
+    byte, kinds = {c: b for b, c in enumerate(_BYTES)}, _byte_kinds()
+    for token in model["vocab"]:
+        if all(c in byte for c in token):
+            found = set(bytes(map(byte.get, token)).translate(kinds).removeprefix(b" "))
+            if len(found) > 1 and ord("x") not in found:
+                return None
+    return Tokenizer.from_str(json.dumps(parts | {"pre_tokenizer": None, "added_tokens": []}))
 
 
 class Encoder:
-    """A tokenizer that remembers the ids of words.
+    """A tokenizer that encodes each distinct word once.
 
     Byte-level tokenizers never merge across a single space between two words,
-    so a text is encoded word by word, and each distinct word only once. Texts
-    with longer runs of white space, or with a special token's own text, are
-    encoded whole.
+    so texts are encoded word by word. Texts with longer runs of white space, or
+    with a special token's own text, are encoded whole.
     """
 
     def __init__(self, definition: str):
@@ -63,43 +111,61 @@ class Encoder:
             and not before.add_prefix_space
             and [w for w, _ in before.pre_tokenize_str("a b")] == ["a", "Ġb"]
         )
-        # Tokens that begin with a space; in a plain text, those that begin a word.
+        self._merges = _merges_alone(definition) if self._by_word else None
+        # Tokens that begin with a space; in words that follow one, those that begin a word.
         self._after_space = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
         self._after_space[[i for token, i in self._tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
-        self._ids: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        kind = f"<u{self.width}"
-        return [np.array(e.ids, dtype=kind).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of words that follow a space, encoded as one text."""
-        if not words:
-            return []
-        data = self._encode([" " + " ".join(words)])[0]
-        starts = (np.flatnonzero(self._after_space[np.frombuffer(data, dtype=f"<u{self.width}")]) * self.width).tolist()
-        return [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]
-
-    def _is_plain(self, text: str) -> bool:
-        return self._by_word and not any(s in text for s in self._special) and not _SPACE_RUN.search(text)
+    def _encode(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
+        encode, kind, out = (tokenizer or self._tokenizer).encode_batch_fast, f"<u{self.width}", []
+        for i in range(0, len(texts), 1000):
+            out += [np.array(e.ids, dtype=kind).tobytes() for e in encode(texts[i : i + 1000], add_special_tokens=False)]
+        return out
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as little-endian numbers of ``width`` bytes."""
-        out: list[bytes] = [b""] * len(texts)
-        words = {i: t.split(" ") for i, t in enumerate(texts) if self._is_plain(t)}
-        if len(self._ids) > CACHED_WORDS:
-            self._ids.clear()
+    def _encode_words(self, words: pa.Array, plain: bool) -> pa.Array:
+        """The ids of each word, as it stands after a space."""
+        bounds = pa.array([*range(0, len(words), _WORDS_TOGETHER), len(words)], pa.int32())
+        texts = [" " + text for text in pc.binary_join(pa.ListArray.from_arrays(bounds, words), " ").to_pylist()]
+        if plain:
+            texts = [codecs.charmap_decode(text.encode(), "strict", _BYTES)[0] for text in texts]
+        data = b"".join(self._encode(texts, self._merges if plain else None))
+        starts = np.flatnonzero(self._after_space[np.frombuffer(data, dtype=f"<u{self.width}")])
+        if len(starts) != len(words):
+            raise ValueError(f"{len(words)} words were encoded as {len(starts)}")
+        ends = np.append(starts * self.width, len(data))
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+    def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
+        words = pc.split_pattern(texts, " ")
+        bounds, words = words.offsets.to_numpy(), words.values
         # All words but a text's first follow a space.
-        first = dict.fromkeys(w[0] for w in words.values())
-        new = list(set().union(*(w[1:] for w in words.values())).difference(self._ids)) if words else []
-        self._ids.update(zip(new, self._encode_words(new), strict=True))
-        first = dict(zip(first, self._encode(list(first))))
-        for i, w in words.items():
-            out[i] = first[w[0]] + b"".join(map(self._ids.__getitem__, w[1:]))
-        whole = [i for i in range(len(texts)) if i not in words]
-        for i, ids in zip(whole, self._encode([texts[i] for i in whole])):
-            out[i] = ids
-        return out
+        follows = np.ones(len(words), dtype=bool)
+        follows[bounds[:-1]] = False
+        found = words.filter(pa.array(follows)).dictionary_encode()
+        plain = np.full(len(found.dictionary), self._merges is not None)
+        plain &= pc.match_substring_regex(found.dictionary, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        ids = pa.concat_arrays([
+            self._encode_words(found.dictionary.filter(pa.array(plain)), True),
+            self._encode_words(found.dictionary.filter(pa.array(~plain)), False),
+            pa.array(self._encode(words.filter(pa.array(~follows)).to_pylist()), pa.large_binary()),
+        ])
+        place = np.empty(len(plain), dtype=np.int64)
+        place[np.append(np.flatnonzero(plain), np.flatnonzero(~plain))] = np.arange(len(plain))
+        places = np.empty(len(words), dtype=np.int64)
+        places[follows] = place[found.indices.to_numpy()]
+        places[~follows] = np.arange(len(plain), len(ids))
+        _, ends, data = ids.take(pa.array(places)).buffers()
+        ends, data = np.frombuffer(ends, dtype=np.int64)[bounds].tolist(), memoryview(data or b"")
+        return [bytes(data[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, as little-endian numbers of ``width`` bytes."""
+        whole = np.full(len(texts), not self._by_word)
+        for found in (pc.match_substring_regex(texts, _SPACE_RUN), *(pc.match_substring(texts, s) for s in self._special)):
+            whole |= found.to_numpy(zero_copy_only=False)
+        by_word = iter(self._encode_by_word(texts.filter(pa.array(~whole))))
+        as_one = iter(self._encode(texts.filter(pa.array(whole)).to_pylist()))
+        return [next(as_one if w else by_word) for w in whole.tolist()]
 
 
 @lru_cache(maxsize=1)
@@ -113,7 +179,7 @@ def _train_dictionary(docs: DataFrame, definition: str) -> bytes:
     # The ids are chosen first, so that no more texts than these move.
     last = docs.select(order.alias("order")).orderBy("order").limit(DICTIONARY_TEXTS).agg(F.max("order")).first()[0]
     sample = docs.where((order <= last) & F.length("text").between(1, DICTIONARY_TEXT_CHARS)).limit(DICTIONARY_TEXTS)
-    ids = encoder(definition).encode(sorted(r.text for r in sample.select("text").collect()))
+    ids = encoder(definition).encode(pa.array(sorted(r.text for r in sample.select("text").collect()), pa.string()))
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, ids).as_bytes()
     except zstandard.ZstdError:
@@ -124,17 +190,21 @@ def _codec(dictionary: bytes) -> dict:
     return {"dict_data": zstandard.ZstdCompressionDict(dictionary)} if dictionary else {}
 
 
-def _batched(batch: pa.RecordBatch, chars: int = 1 << 20):
-    """The (doc_id, text) pairs of a batch, in lists of about ``chars`` characters."""
-    part, size = [], 0
-    for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-        part.append((doc_id, text.as_py() or ""))
-        size += len(part[-1][1])
-        if size >= chars:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.Array]]:
+    """The doc_ids and texts of batches, about ``TOGETHER_BYTES`` at once."""
+    held: list[pa.RecordBatch] = []
+
+    def joined() -> tuple[list[int], pa.Array]:
+        texts = pa.concat_arrays([batch.column("text") for batch in held])
+        return [i for batch in held for i in batch.column("doc_id").to_pylist()], texts.fill_null("")
+
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= TOGETHER_BYTES:
+            yield joined()
+            held = []
+    if held:
+        yield joined()
 
 
 def _write_blocks(definition: str, dictionary: bytes, end_id: int):
@@ -145,7 +215,7 @@ def _write_blocks(definition: str, dictionary: bytes, end_id: int):
         compress = zstandard.ZstdCompressor(level=LEVEL, **_codec(dictionary)).compress
         end = end_id.to_bytes(words.width, "little")
         shard, written = TaskContext.get().partitionId(), 0
-        doc_ids, lengths, frames = [], [], []
+        doc_ids, lengths, frames, size = [], [], [], 0
 
         def block():
             nonlocal written
@@ -157,15 +227,15 @@ def _write_blocks(definition: str, dictionary: bytes, end_id: int):
             written += row["n_tokens"]
             return pa.RecordBatch.from_pylist([row], schema=_BLOCK_SCHEMA)
 
-        for batch in batches:
-            for part in _batched(batch):
-                for (doc_id, _), ids in zip(part, words.encode([t for _, t in part])):
-                    doc_ids.append(doc_id)
-                    lengths.append(len(ids) // words.width + 1)
-                    frames.append(compress(ids + end))
-                if sum(map(len, frames)) >= BLOCK_BYTES:
+        for part, texts in _gathered(batches):
+            for doc_id, ids in zip(part, words.encode(texts)):
+                doc_ids.append(doc_id)
+                lengths.append(len(ids) // words.width + 1)
+                frames.append(compress(ids + end))
+                size += len(frames[-1])
+                if size >= BLOCK_BYTES:
                     yield block()
-                    doc_ids, lengths, frames = [], [], []
+                    doc_ids, lengths, frames, size = [], [], [], 0
         if doc_ids:
             yield block()
 

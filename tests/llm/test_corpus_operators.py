@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import json
 import random
 import re
 import time
@@ -237,6 +238,24 @@ def test_token_files_round_trip(spark):
     assert sorted(map(tuple, token_files.tokenise(docs(spark, texts), path).collect())) == tokens
 
 
+@pytest.mark.parametrize("across_bounds", [False, True])
+def test_words_are_encoded_as_in_their_text(across_bounds):
+    with open(token_files.default_tokenizer(), encoding="utf-8") as f:
+        definition = json.load(f)
+    if across_bounds:
+        # The plain words "a" and "." would become one token if merged without their bounds.
+        definition["model"]["vocab"]["a."] = max(definition["model"]["vocab"].values()) + 2
+        definition["model"]["merges"].insert(0, ["a", "."])
+    encoder = token_files.Encoder(json.dumps(definition))
+    assert (encoder._merges is None) == across_bounds
+    # Made-up texts of letters, marks and white space in any order.
+    rng = random.Random(5)
+    parts = ["a", "the", "É", "ß", "×", "ª", "'s", "'", "12", "½", ".", ",", "(", "\n", "\n\n", "\t", "\r\n", "\u2028", "\u00a0", "…", "中", "्", "😀", "\0"]
+    texts = ["".join(rng.choices([*parts, *[" "] * 9], k=rng.randint(0, 14))) for _ in range(5000)]
+    whole = Tokenizer.from_str(json.dumps(definition)).encode_batch(texts, add_special_tokens=False)
+    assert encoder.encode(pa.array(texts, pa.string())) == [np.array(e.ids, dtype=f"<u{encoder.width}").tobytes() for e in whole]
+
+
 def test_one_document_is_read_alone(spark, tmp_path):
     path = token_files.default_tokenizer()
     texts = ["one", "two words", "", "the third, long one " * 50]
