@@ -35,8 +35,10 @@ BLOCK_BYTES = 4 << 20
 DICTIONARY_TEXTS = 2_000
 DICTIONARY_TEXT_CHARS = 10_000
 DICTIONARY_BYTES = 64 << 10
-# Text whose words are encoded together, each distinct one once.
-TOGETHER_BYTES = 16 << 20
+# Text whose words are encoded together, each distinct one once; splitting it takes several times its size.
+TOGETHER_BYTES = 4 << 20
+# Text given to the tokenizer at once: what it returns takes some 30 bytes for each character.
+ENCODED_CHARS = 1 << 18
 LEVEL = 3
 
 BLOCK_FIELDS = """shard int, first_token long, n_tokens long, dictionary string, width int,
@@ -118,8 +120,10 @@ class Encoder:
 
     def _encode(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
         encode, kind, out = (tokenizer or self._tokenizer).encode_batch_fast, f"<u{self.width}", []
-        for i in range(0, len(texts), 1000):
-            out += [np.array(e.ids, dtype=kind).tobytes() for e in encode(texts[i : i + 1000], add_special_tokens=False)]
+        part = np.cumsum([len(t) for t in texts], dtype=np.int64) // ENCODED_CHARS
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+        for a, b in zip(edges[:-1], edges[1:]):
+            out += [np.array(e.ids, dtype=kind).tobytes() for e in encode(texts[a:b], add_special_tokens=False)]
         return out
 
     def _encode_words(self, words: pa.Array, plain: bool) -> pa.Array:
@@ -196,13 +200,16 @@ def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], pa
 
     def joined() -> tuple[list[int], pa.Array]:
         texts = pa.concat_arrays([batch.column("text") for batch in held])
-        return [i for batch in held for i in batch.column("doc_id").to_pylist()], texts.fill_null("")
+        doc_ids = [i for batch in held for i in batch.column("doc_id").to_pylist()]
+        held.clear()
+        return doc_ids, texts.fill_null("")
 
     for batch in batches:
         held.append(batch)
         if sum(b.nbytes for b in held) >= TOGETHER_BYTES:
             yield joined()
-            held = []
+            # Arrow keeps what it has freed, and every task that the process runs later would have that on top.
+            pa.default_memory_pool().release_unused()
     if held:
         yield joined()
 

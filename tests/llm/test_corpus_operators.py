@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import json
+import multiprocessing
 import random
 import re
 import time
@@ -256,6 +257,30 @@ def test_words_are_encoded_as_in_their_text(across_bounds):
     assert encoder.encode(pa.array(texts, pa.string())) == [np.array(e.ids, dtype=f"<u{encoder.width}").tobytes() for e in whole]
 
 
+def memory_to_encode(space: str, batches: int) -> float:
+    """MB by which encoding batches of 4 MB of made-up text raises the most that this process has held."""
+    with open(token_files.default_tokenizer(), encoding="utf-8") as f:
+        encoder = token_files.encoder(f.read())
+
+    def most() -> float:
+        with open("/proc/self/status") as f:
+            return int(re.search(r"VmHWM:\s+(\d+)", f.read())[1]) / 1024
+
+    text = space.join(f"word{i}" for i in range(1000))
+    batch = pa.record_batch({"doc_id": range(500), "text": [text] * 500})
+    before = most()
+    for _, texts in token_files._gathered(batch for _ in range(batches)):
+        encoder.encode(texts)
+    return most() - before
+
+
+@pytest.mark.parametrize("space, batches", [(" ", 8), ("  ", 1)])
+def test_encoding_takes_little_memory(space, batches):
+    # A new process, as one that has held more before shows no rise.
+    with multiprocessing.get_context("spawn").Pool(1) as pool:
+        assert pool.apply(memory_to_encode, (space, batches)) < 100
+
+
 def test_one_document_is_read_alone(spark, tmp_path):
     path = token_files.default_tokenizer()
     texts = ["one", "two words", "", "the third, long one " * 50]
